@@ -145,3 +145,25 @@ def decode_documents(
         )
     )
     return {"pages": pages, "rejects": rejects, "summary": summary}
+
+
+def document_pages(files: DataFrame, per_page: int = LINES_PER_PAGE, keep: list[str] | None = None) -> DataFrame:
+    """Pages of text, Markdown and HTML files in one pass over the file table.
+
+    Columns: the ``keep`` columns (default file_id), page_index, page_count, text.
+    This is the page table that the page algebra and the build jobs start from.
+    """
+    keep = keep or ["file_id"]
+    typed = with_media_type(files) if "media_type" not in files.columns else files
+    text = utf8_text(F.col("content"))
+    mt = F.col("media_type")
+    page_texts = F.when(mt.isin(*TEXT_TYPES), _joined(text_to_pages(text, per_page))).when(
+        mt == HTML_TYPE, _joined(chunk_lines(F.transform(html_blocks(text), lambda b: b["text"]), per_page))
+    )
+    decodable = mt.isin(*TEXT_TYPES, HTML_TYPE) & (F.octet_length("content") > 0) & text.isNotNull()
+    return (
+        typed.filter(decodable)
+        .select(*keep, page_texts.alias("_pages"))
+        .select(*keep, F.posexplode("_pages").alias("page_index", "text"), F.size("_pages").alias("page_count"))
+        .select(*keep, F.col("page_index").cast("int"), F.col("page_count").cast("int"), "text")
+    )
