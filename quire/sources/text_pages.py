@@ -20,12 +20,17 @@ LINES_PER_PAGE = 5
 
 
 def chunk_lines(lines: Column, per_page: int = LINES_PER_PAGE) -> Column:
-    """Array of pages (each an array of at most ``per_page`` lines); at least one page."""
-    n_pages = F.greatest(F.ceil(F.size(lines) / F.lit(per_page)).cast("int"), F.lit(1))
-    return F.transform(
-        F.sequence(F.lit(0), n_pages - 1),
-        lambda p: F.slice(lines, p * per_page + 1, per_page),
-    )
+    """Array of pages (each an array of at most ``per_page`` lines); at least one page.
+
+    ``lines`` is bound once (as the single element of an array) so that the
+    per-page slices read a lambda variable instead of recomputing it.
+    """
+
+    def cut(ls: Column) -> Column:
+        n_pages = F.greatest(F.ceil(F.size(ls) / F.lit(per_page)).cast("int"), F.lit(1))
+        return F.transform(F.sequence(F.lit(0), n_pages - 1), lambda p: F.slice(ls, p * per_page + 1, per_page))
+
+    return F.flatten(F.transform(F.array(lines), cut))
 
 
 def text_to_pages(text: Column, per_page: int = LINES_PER_PAGE) -> Column:
