@@ -157,3 +157,43 @@ def redact_entities(spark: SparkSession, root: str) -> DataFrame:
     """Spans of outside-model detections that meet the criteria and threshold within page bounds."""
     detections = read_table(spark, root, "entity_detections")
     return entity_marks(detections, text_pages(spark, root))["marks"]
+
+
+def leaks(df: DataFrame, kind: str, text_col: str) -> DataFrame:
+    """Rows checked and rows still matching any preset, for one output kind."""
+    text = F.col(text_col)
+    hit = red.count_matches(text, list(PRESETS)) > 0
+    return df.agg(
+        F.count(F.lit(1)).alias("rows_checked"), F.coalesce(F.sum(hit.cast("long")), F.lit(0)).alias("leaks")
+    ).select(F.lit(kind).alias("kind"), "rows_checked", "leaks")
+
+
+def redaction_leak_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Preset matches left in redacted pages and everything derived from them.
+
+    Pages are redacted with all presets; annotations whose text matches any
+    preset are marked too and removed, as applying their marks would. Tables,
+    pairs, Markdown, HTML and JSON are then derived from the redacted pages.
+    """
+    from ..operators import extraction as ext
+    from ..operators import outputs as outs
+    from .annotations import current_annotations
+
+    pages = redacted_corpus(text_pages(spark, root)).select("file_id", "page_index", "page_count", "text")
+    notes = current_annotations(spark, root)
+    matched = red.annotation_matches(notes, list(PRESETS)).select("file_id", "annotation_id")
+    kept = notes.join(matched, ["file_id", "annotation_id"], "left_anti").filter(F.col("text").isNotNull())
+    keys = ["file_id", "page_index"]
+    parts = [
+        leaks(pages, "pages", "text"),
+        leaks(ext.table_cells(pages, keys), "cells", "text"),
+        leaks(ext.key_values(pages, keys).select(F.concat_ws(": ", "key", "value").alias("text")), "pairs", "text"),
+        leaks(kept, "annotations", "text"),
+        leaks(outs.to_markdown(pages, "file_id"), "markdown", "markdown"),
+        leaks(outs.to_html(pages, "file_id"), "html", "html"),
+        leaks(outs.to_content_json(pages, "file_id", plain=True, pairs=True), "json", "json"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

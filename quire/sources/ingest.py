@@ -168,3 +168,18 @@ def document_pages(files: DataFrame, per_page: int = LINES_PER_PAGE, keep: list[
         .select(*keep, F.posexplode("_pages").alias("page_index", "text"), F.size("_pages").alias("page_count"))
         .select(*keep, F.col("page_index").cast("int"), F.col("page_count").cast("int"), "text")
     )
+
+
+def document_page_texts(files: DataFrame, per_page: int = LINES_PER_PAGE, keep: list[str] | None = None) -> DataFrame:
+    """One row per text, Markdown or HTML file with its ordered ``page_texts`` array."""
+    keep = keep or ["file_id"]
+    typed = with_media_type(files) if "media_type" not in files.columns else files
+    mt = F.col("media_type")
+    decodable = typed.filter(mt.isin(*TEXT_TYPES, HTML_TYPE) & (F.octet_length("content") > 0)).select(
+        *keep, "media_type", utf8_text(F.col("content")).alias("_text")
+    ).filter(F.col("_text").isNotNull())
+    text = F.col("_text")
+    page_texts = F.when(mt.isin(*TEXT_TYPES), _joined(text_to_pages(text, per_page))).when(
+        mt == HTML_TYPE, _joined(chunk_lines(F.transform(html_blocks(text), lambda b: b["text"]), per_page))
+    )
+    return decodable.select(*keep, page_texts.alias("page_texts"))
