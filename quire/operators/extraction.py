@@ -8,7 +8,7 @@ meet; only folds across a document's pages (maps, OCR lines) group by key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -376,3 +376,74 @@ def _ocr_finish(staged: DataFrame) -> DataFrame:
         F.size(chosen).cast("int").alias("words"),
         mean.alias("mean_confidence"),
     )
+
+
+def assemble_ocr_lines(words: DataFrame, languages: tuple[str, ...] | None = None) -> DataFrame:
+    """Group word boxes into lines and paragraphs in reading order.
+
+    Per page (preferred engine run only), words sorted by top edge start a
+    new line when their top is more than half a word height below the
+    line's first word; a paragraph starts when the gap to the previous line
+    exceeds one line height. Returns one row per line: file_id, page_index,
+    line_index, paragraph_index, text (words by x), and the line's box.
+    """
+    rank = F.array_position(F.array(*[F.lit(r) for r in PREFERRED_RUNS]), F.col("engine_run"))
+    cleaned = words.withColumn("word", F.regexp_replace("word", r"(?U)^\s+|\s+$", "")).filter(F.col("word") != "")
+    if languages:
+        cleaned = cleaned.filter(F.col("lang").isin(*languages))
+    page = Window.partitionBy("file_id", "page_index")
+    cleaned = cleaned.withColumn("_rank", F.when(rank > 0, rank).otherwise(F.lit(len(PREFERRED_RUNS) + 1)))
+    chosen = cleaned.withColumn("_best", F.min("_rank").over(page)).filter(F.col("_rank") == F.col("_best"))
+    by_top = page.orderBy("y", "x", "word")
+    staged = chosen.withColumn("_prev_y", F.lag("y").over(by_top)).withColumn("_prev_h", F.lag("height").over(by_top))
+    new_line = F.col("_prev_y").isNull() | (F.col("y") - F.col("_prev_y") > 0.5 * F.greatest(F.col("_prev_h"), F.col("height")))
+    staged = staged.withColumn("line_index", (F.sum(new_line.cast("int")).over(by_top.rowsBetween(Window.unboundedPreceding, 0)) - 1).cast("int"))
+    lines = staged.groupBy("file_id", "page_index", "line_index").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("x", "word"))), lambda w: w["word"]), " ").alias("text"),
+        F.min("x").alias("x"),
+        F.min("y").alias("y"),
+        F.max(F.col("x") + F.col("width")).alias("_right"),
+        F.max(F.col("y") + F.col("height")).alias("_bottom"),
+        F.avg("height").alias("_h"),
+    )
+    ordered = Window.partitionBy("file_id", "page_index").orderBy("line_index")
+    lines = lines.withColumn("_prev_bottom", F.lag("_bottom").over(ordered))
+    new_para = F.col("_prev_bottom").isNull() | (F.col("y") - F.col("_prev_bottom") > F.col("_h"))
+    lines = lines.withColumn(
+        "paragraph_index", (F.sum(new_para.cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - 1).cast("int")
+    )
+    return lines.select(
+        "file_id",
+        "page_index",
+        "line_index",
+        "paragraph_index",
+        "text",
+        "x",
+        "y",
+        (F.col("_right") - F.col("x")).alias("width"),
+        (F.col("_bottom") - F.col("y")).alias("height"),
+    )
+
+
+def ocr_pages(lines: DataFrame) -> DataFrame:
+    """Page text from OCR lines: lines joined by LF, paragraphs separated by a blank line."""
+    entry = F.struct("line_index", "paragraph_index", "text")
+    grouped = lines.groupBy("file_id", "page_index").agg(F.array_sort(F.collect_list(entry)).alias("_l"))
+    text = F.aggregate(
+        "_l",
+        F.struct(F.lit(-1).alias("p"), F.lit("").alias("t")),
+        lambda acc, l: F.struct(
+            l["paragraph_index"].alias("p"),
+            F.when(acc["p"] < 0, l["text"])
+            .when(acc["p"] != l["paragraph_index"], F.concat(acc["t"], F.lit("\n\n"), l["text"]))
+            .otherwise(F.concat(acc["t"], F.lit("\n"), l["text"]))
+            .alias("t"),
+        ),
+    )["t"]
+    return grouped.select(
+        "file_id",
+        "page_index",
+        text.alias("text"),
+        F.size("_l").cast("int").alias("n_lines"),
+        (F.array_max(F.transform("_l", lambda l: l["paragraph_index"])) + 1).cast("int").alias("n_paragraphs"),
+    )

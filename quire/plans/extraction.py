@@ -120,3 +120,16 @@ def to_content_json(spark: SparkSession, root: str) -> DataFrame:
 def ocr_page_text(spark: SparkSession, root: str) -> DataFrame:
     """Text of scanned pages rebuilt from their word boxes."""
     return ext.ocr_page_text(read_table(spark, root, "ocr_words"))
+
+
+def assemble_ocr_text(spark: SparkSession, root: str, languages: tuple[str, ...] = ("eng", "deu", "fra")) -> DataFrame:
+    """Text of scanned pages from word boxes grouped into lines and paragraphs.
+
+    Only files that decode to no text of their own (PDF and image scans)
+    take OCR text; each page row says which file type it came from.
+    """
+    lines = ext.assemble_ocr_lines(read_table(spark, root, "ocr_words"), languages)
+    pages = ext.ocr_pages(lines)
+    files = with_media_type(source_files(spark, root)).select("file_id", "media_type")
+    scanned = files.filter(~F.col("media_type").isin("text/plain", "text/markdown", "text/html", "application/json"))
+    return pages.join(scanned, "file_id", "left_semi").join(files, "file_id", "left")
