@@ -197,3 +197,9 @@ def redaction_leak_audit(spark: SparkSession, root: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def entity_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Detections dropped from redaction, with the reason (label, score, offsets, page, duplicate)."""
+    detections = read_table(spark, root, "entity_detections")
+    return entity_marks(detections, text_pages(spark, root))["rejects"]
