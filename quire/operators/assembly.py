@@ -5,7 +5,9 @@ range, or asks for blank pages (kind new_page). Parts are resolved first as
 a small table of their own: each part learns its source page count (one
 row per file from the page table), checks its range, and gets its page
 offset within the output document from a running sum over the document's
-parts. Only then are pages pulled in, with one equi-join on the file id
+parts. This part table is small (no text) and is read by several branches,
+so it is computed once into the checkpoint folder rather than re-deriving
+page counts from the corpus in each. Only then are pages pulled in, with one equi-join on the file id
 plus a range condition, so page text crosses the network once. A document
 fails whole when any part fails; it then gives one row naming the failing
 part and no pages.
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ranges import range_is_valid, resolve_range
+from ..session import materialize
 from .layout import with_page_size
 
 FILE_KINDS = ("file", "document", "html")
@@ -78,7 +81,7 @@ def assemble(parts: DataFrame, pages: DataFrame) -> dict[str, DataFrame]:
     null, the failing part_index and error ``part <i>: <reason>``.
     ``parts``: the resolved part table of :func:`resolve_parts`.
     """
-    resolved = resolve_parts(distinct_parts(parts), pages)
+    resolved = materialize(resolve_parts(distinct_parts(parts), pages))
     ok = resolved.filter(F.col("doc_error").isNull())
     file_parts = ok.filter(F.col("kind").isin(*FILE_KINDS))
     src = pages.select(
@@ -93,7 +96,7 @@ def assemble(parts: DataFrame, pages: DataFrame) -> dict[str, DataFrame]:
         F.col("page_width").alias("width"),
         F.col("page_height").alias("height"),
     ]
-    from_files = file_parts.join(src, cond).select(
+    from_files = file_parts.join(src.hint("merge"), cond).select(
         *common[:1],
         (F.col("offset") + F.col("_pi") - F.col("s")).cast("int").alias("page_index"),
         *common[1:],

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.arrays import explode_rows
 from ..functions.text import normalise_newlines, word_count
 from .redaction import match_spans
 
@@ -66,7 +67,7 @@ def page_words(text: Column) -> Column:
 
 def structured_text(pages: DataFrame, keys: list[str]) -> DataFrame:
     """One row per word with offsets and a box on the 6 by 12 point character grid."""
-    exploded = pages.select(*keys, F.explode(page_words(F.col("text"))).alias("w"))
+    exploded = explode_rows(pages, keys, page_words(F.col("text")), "w")
     return exploded.select(
         *keys,
         *[F.col(f"w.{c}").alias(c) for c in ("line", "word_index", "start", "end", "text", "x", "y", "width", "height")],
@@ -101,7 +102,7 @@ def page_pairs(text: Column) -> Column:
 
 def key_values(pages: DataFrame, keys: list[str]) -> DataFrame:
     """One row per pair: keys, page line, key, value (repeated keys repeat)."""
-    exploded = pages.select(*keys, F.explode(page_pairs(F.col("text"))).alias("p"))
+    exploded = explode_rows(pages, keys, page_pairs(F.col("text")), "p")
     return exploded.select(*keys, "p.line", "p.key", "p.value")
 
 
@@ -185,7 +186,7 @@ def page_table_rows(text: Column) -> Column:
 
 def table_cells(pages: DataFrame, keys: list[str]) -> DataFrame:
     """One row per cell: keys, table_index, row, col, text."""
-    rows = pages.select(*keys, F.explode(page_table_rows(F.col("text"))).alias("r"))
+    rows = explode_rows(pages, keys, page_table_rows(F.col("text")), "r")
     return rows.select(
         *keys,
         "r.table_index",
@@ -222,7 +223,7 @@ def page_tables_csv(text: Column) -> Column:
 
 def export_tables(pages: DataFrame, keys: list[str]) -> DataFrame:
     """One row per table: keys, table_index, rows, cols, quoted CSV text."""
-    out = pages.select(*keys, F.explode(page_tables_csv(F.col("text"))).alias("t"))
+    out = explode_rows(pages, keys, page_tables_csv(F.col("text")), "t")
     return out.select(*keys, "t.table_index", "t.rows", "t.cols", "t.csv")
 
 
@@ -318,7 +319,7 @@ def heading_chunks(lines: Column) -> Column:
 def chunk_markdown(docs: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
     """One row per heading chunk of each Markdown text."""
     lines = lines_of(normalise_newlines(F.col(text_col)))
-    out = docs.select(*keys, F.explode(heading_chunks(lines)).alias("c"))
+    out = explode_rows(docs, keys, heading_chunks(lines), "c")
     return out.select(*keys, *[F.col(f"c.{f}").alias(f) for f in ("chunk_index", "level", "heading", "path", "text", "chars")])
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.arrays import explode_rows
 from ..functions.patterns import PRESETS, preset_pattern
 from ..functions.text import literal_pattern
 
@@ -187,9 +188,19 @@ def count_matches(text: Column, presets: Iterable[str]) -> Column:
     return total.cast("long")
 
 
+def any_preset_match(text: Column, presets: Iterable[str]) -> Column:
+    """Whether any of the presets matches somewhere in a text, in one regex scan.
+
+    Each preset is wrapped in its own group, so inline flags (ipv6's case
+    folding) stay scoped to that preset.
+    """
+    alternation = "|".join(f"(?:{preset_pattern(n)})" for n in presets)
+    return F.coalesce(F.regexp_like(text, F.lit(alternation)), F.lit(False))
+
+
 def explode_marks(pages: DataFrame, keys: list[str], marks_col: str = "marks") -> DataFrame:
     """One row per mark: keys, start, end (and label when present)."""
-    exploded = pages.select(*keys, F.explode(marks_col).alias("_m"))
+    exploded = explode_rows(pages, keys, marks_col, "_m")
     fields = exploded.schema["_m"].dataType.fieldNames()
     return exploded.select(*keys, *[F.col(f"_m.{f}").alias(f) for f in fields])
 

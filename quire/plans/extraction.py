@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.arrays import explode_rows
 from ..functions.ranges import col_or_lit, resolve_range
 from ..functions.text import utf8_text, word_count
 from ..operators import extraction as ext
@@ -98,7 +99,7 @@ def web_chunks(spark: SparkSession, root: str) -> DataFrame:
     """HTML files turned into Markdown and cut into heading chunks."""
     html = html_files(source_files(spark, root))
     lines = ext.blocks_to_markdown(html_blocks(F.col("html")))
-    chunks = html.select("file_id", F.explode(ext.heading_chunks(lines)).alias("c"))
+    chunks = explode_rows(html, ["file_id"], ext.heading_chunks(lines), "c")
     return chunks.select("file_id", "c.chunk_index", "c.heading", "c.path", "c.text")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.patterns import PII_CLASSES, PRESETS
 from ..operators import redaction as red
+from ..session import materialize
 from ..sources.tables import read_table
 from ..sources.text_pages import paginate_text as _paginate
 from .corpus import source_files
@@ -161,8 +162,7 @@ def redact_entities(spark: SparkSession, root: str) -> DataFrame:
 
 def leaks(df: DataFrame, kind: str, text_col: str) -> DataFrame:
     """Rows checked and rows still matching any preset, for one output kind."""
-    text = F.col(text_col)
-    hit = red.count_matches(text, list(PRESETS)) > 0
+    hit = red.any_preset_match(F.col(text_col), list(PRESETS))
     return df.agg(
         F.count(F.lit(1)).alias("rows_checked"), F.coalesce(F.sum(hit.cast("long")), F.lit(0)).alias("leaks")
     ).select(F.lit(kind).alias("kind"), "rows_checked", "leaks")
@@ -179,7 +179,9 @@ def redaction_leak_audit(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import outputs as outs
     from .annotations import current_annotations
 
-    pages = redacted_corpus(text_pages(spark, root)).select("file_id", "page_index", "page_count", "text")
+    # The redacted pages feed seven checks; they are computed once (13 preset
+    # scans and the blanking per page) into the checkpoint folder.
+    pages = materialize(redacted_corpus(text_pages(spark, root)).select("file_id", "page_index", "page_count", "text"))
     notes = current_annotations(spark, root)
     matched = red.annotation_matches(notes, list(PRESETS)).select("file_id", "annotation_id")
     kept = notes.join(matched, ["file_id", "annotation_id"], "left_anti").filter(F.col("text").isNotNull())

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
@@ -56,3 +56,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A folder under the session's shared checkpoint root for intermediate tables."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and read it from there.
+
+    For small intermediate tables (one row per part or per document) that
+    several branches of a plan read: without it each branch would recompute
+    the table's whole lineage, including decoding the corpus it was derived
+    from. The checkpoint is reliable, so a lost executor does not lose it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.arrays import explode_rows
 from ..functions.text import JSON_TYPE, utf8_text
 from .files import with_media_type
 
@@ -59,7 +60,7 @@ def content_pages(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per page entry: page_index (pageIndex or position), plain_text, pairs, tables."""
     keep = keep or ["file_id"]
     parsed = parsed_content(files).filter(F.col("doc").isNotNull())
-    return parsed.select(*keep, F.posexplode("doc.pages").alias("position", "page")).select(
+    return explode_rows(parsed, keep, "doc.pages", "page", position="position").select(
         *keep,
         F.coalesce(F.col("page.pageIndex"), F.col("position")).cast("int").alias("page_index"),
         F.col("position").cast("int").alias("position"),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import BUILTIN_TYPES, HTML_TYPE, JSON_TYPE, TEXT_TYPES, utf8_text
+from ..functions.arrays import explode_rows
 from .content_json import CONTENT
 from .files import with_media_type
 from .html_pages import html_blocks
@@ -103,8 +104,8 @@ def decode_documents(
     decoded = classify_and_decode(files, per_page)
     has_bytes = F.col("content").isNotNull() & (F.octet_length("content") > 0)
     needs_decoder = has_bytes & ~F.coalesce(F.col("media_type").isin(*BUILTIN_TYPES), F.lit(False))
-    builtin_pages = decoded.filter(F.col("error").isNull()).select(
-        "file_id", "media_type", F.posexplode("page_texts").alias("page_index", "text")
+    builtin_pages = explode_rows(
+        decoded.filter(F.col("error").isNull()), ["file_id", "media_type"], "page_texts", "text", position="page_index"
     )
     pages = builtin_pages.select("file_id", "media_type", F.col("page_index").cast("int"), "text")
     for mtype, decode in decoders.items():
@@ -164,9 +165,13 @@ def document_pages(files: DataFrame, per_page: int = LINES_PER_PAGE, keep: list[
         mt == HTML_TYPE, _joined(chunk_lines(F.transform(html_blocks(text), lambda b: b["text"]), per_page))
     )
     return (
-        decodable.select(*keep, page_texts.alias("_pages"))
-        .select(*keep, F.posexplode("_pages").alias("page_index", "text"), F.size("_pages").alias("page_count"))
-        .select(*keep, F.col("page_index").cast("int"), F.col("page_count").cast("int"), "text")
+        explode_rows(
+            decodable.select(*keep, page_texts.alias("_pages")),
+            [*keep, F.size("_pages").alias("page_count")],
+            "_pages",
+            "text",
+            position="page_index",
+        ).select(*keep, F.col("page_index").cast("int"), F.col("page_count").cast("int"), "text")
     )
 
 

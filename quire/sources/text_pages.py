@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import TEXT_TYPES, normalise_newlines, utf8_text
+from ..functions.arrays import explode_rows
 from .files import with_media_type
 
 FORM_FEED = "\x0c"
@@ -43,10 +44,8 @@ def text_to_pages(text: Column, per_page: int = LINES_PER_PAGE) -> Column:
 def explode_pages(df: DataFrame, pages: Column, keep: list[str]) -> DataFrame:
     """One row per page with page_index, page_count, text and n_lines."""
     staged = df.select(*keep, pages.alias("_pages"))
-    return staged.select(
-        *keep,
-        F.posexplode("_pages").alias("page_index", "_lines"),
-        F.size("_pages").alias("page_count"),
+    return explode_rows(
+        staged, [*keep, F.size("_pages").alias("page_count")], "_pages", "_lines", position="page_index"
     ).select(
         *keep,
         F.col("page_index").cast("int").alias("page_index"),
