@@ -16,12 +16,30 @@ def write_batch(batch: DataFrame, folder: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{folder}/{BATCH_COLUMN}={batch_id}")
 
 
-def splitting_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]], root: str):
-    """A foreachBatch function writing several derived tables of each batch."""
+def splitting_writer(
+    outputs: dict[str, Callable[[DataFrame], DataFrame]],
+    root: str,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+):
+    """A foreachBatch function writing several derived tables of each batch.
+
+    ``prepare`` (optional) turns the batch into the table the outputs derive
+    from. With more than one output that table is persisted for the batch
+    and released after the writes, so its work is done once per batch, not
+    once per output; a lost executor recomputes it from the replayable batch.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, derive in outputs.items():
-            write_batch(derive(batch), f"{root}/{name}", batch_id)
+        table = prepare(batch) if prepare is not None else batch
+        shared = len(outputs) > 1
+        if shared:
+            table = table.persist()
+        try:
+            for name, derive in outputs.items():
+                write_batch(derive(table), f"{root}/{name}", batch_id)
+        finally:
+            if shared:
+                table.unpersist()
 
     return write
 

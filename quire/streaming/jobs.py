@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import redaction as red
 from ..plans.redaction import redacted_corpus
 from ..sources.ingest import ingest_pages
+from ..sources.tables import spread
 from ..sources.text_pages import paginate_text
 from .batches import latest_rows, splitting_writer
 
@@ -43,8 +44,11 @@ def read_landing(spark: SparkSession, source: str, schema, files_per_batch: int
 
 
 def ingest_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Decode landing files to pages (and quarantine rows) exactly once per batch."""
-    pages = ingest_pages(read_landing(spark, source, schema, files_per_batch))
+    """Decode landing files to pages (and quarantine rows) exactly once per batch.
+
+    Each batch is spread when it arrives in fewer splits than cores and
+    decoded once for both outputs.
+    """
     writer = splitting_writer(
         {
             "pages": lambda b: b,
@@ -53,8 +57,9 @@ def ingest_stream(spark: SparkSession, source: str, schema, out: str, checkpoint
             ),
         },
         out,
+        prepare=lambda b: ingest_pages(spread(b, "file_id")),
     )
-    _run(pages, writer, checkpoint)
+    _run(read_landing(spark, source, schema, files_per_batch), writer, checkpoint)
 
 
 def ingested_pages(spark: SparkSession, out: str) -> DataFrame | None:
@@ -63,11 +68,17 @@ def ingested_pages(spark: SparkSession, out: str) -> DataFrame | None:
 
 
 def redact_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Redact the pages of landing text files; per page, so no state across batches."""
-    pages = paginate_text(read_landing(spark, source, schema, files_per_batch))
-    done = redacted_corpus(pages).select(
-        "file_id", "page_index", "text", F.col("spans").alias("marks"), F.col("covered").alias("chars_redacted"), "audit"
-    )
+    """Redact the pages of landing text files; per page, so no state across batches.
+
+    Each micro-batch of files is spread over the cluster when it arrives in
+    fewer splits than cores, paginated and redacted once, and written as
+    pages and as an audit of spans.
+    """
+    def redact(batch: DataFrame) -> DataFrame:
+        return redacted_corpus(paginate_text(spread(batch, "file_id"))).select(
+            "file_id", "page_index", "text", F.col("spans").alias("marks"), F.col("covered").alias("chars_redacted"), "audit"
+        )
+
     writer = splitting_writer(
         {
             "pages": lambda b: b.drop("audit"),
@@ -76,8 +87,9 @@ def redact_stream(spark: SparkSession, source: str, schema, out: str, checkpoint
             ),
         },
         out,
+        prepare=redact,
     )
-    _run(done, writer, checkpoint)
+    _run(read_landing(spark, source, schema, files_per_batch), writer, checkpoint)
 
 
 def redacted_pages(spark: SparkSession, out: str) -> DataFrame | None:
