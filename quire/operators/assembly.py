@@ -27,8 +27,18 @@ BLANK_KIND = "new_page"
 
 
 def distinct_parts(parts: DataFrame) -> DataFrame:
-    """Part rows with resent identical copies counted once."""
-    return parts.dropDuplicates()
+    """One part row per (out_doc_id, part_index).
+
+    Resent identical copies count once. Where differing rows share an index,
+    the latest submitted replaces the earlier ones, with the remaining columns
+    breaking ties so the choice does not depend on row order. This is one
+    aggregation with map-side combining.
+    """
+    keys = ["out_doc_id", "part_index"]
+    rest = [c for c in parts.columns if c not in keys and c != "submitted_at"]
+    order = (["submitted_at"] if "submitted_at" in parts.columns else []) + rest
+    latest = F.max(F.struct(*order)).alias("_p")
+    return parts.groupBy(*keys).agg(latest).select(*keys, "_p.*").select(*parts.columns)
 
 
 def blank_count(parts: DataFrame):

@@ -136,3 +136,23 @@ def test_layout_boxes(spark):
     assert (got[0]["width"], got[0]["height"], got[0]["content_width"], got[0]["content_height"]) == (792.0, 612.0, 782.0, 592.0)
     assert got[1]["valid"] is False and got[1]["content_x"] is None
     assert got[2]["valid"] is False and got[2]["width"] is None
+
+
+def test_resubmitted_part_index_keeps_the_latest(spark):
+    schema = PARTS + ", submitted_at timestamp"
+    import datetime as dt
+
+    early, late = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    p = spark.createDataFrame(
+        [
+            (1, 0, "file", 10, None, 0, 1, None, None, early),
+            (1, 1, "file", 20, None, 0, 0, None, None, early),
+            (1, 1, "file", 10, None, 3, 3, None, None, late),
+            (1, 1, "file", 10, None, 3, 3, None, None, late),
+        ],
+        schema,
+    )
+    kept = asm.distinct_parts(p).orderBy("part_index").collect()
+    assert [(r["part_index"], r["src_file_id"], r["page_start"]) for r in kept] == [(0, 10, 0), (1, 10, 3)]
+    out = asm.assemble(p, corpus(spark))["pages"].orderBy("page_index").collect()
+    assert [r["text"] for r in out] == ["a0", "a1", "a3"]
