@@ -52,7 +52,6 @@ def match_spans(text: Column, pattern, label: str | None = None) -> Column:
     their lengths into offsets reads only lambda variables.
     """
     pat = pattern if isinstance(pattern, Column) else F.lit(pattern)
-    zipped = F.arrays_zip(F.split(text, pat, -1).alias("p"), F.regexp_extract_all(text, pat, 0).alias("m"))
     schema = LABELLED_MARK if label is not None else MARK
 
     def step(acc, z):
@@ -63,12 +62,18 @@ def match_spans(text: Column, pattern, label: str | None = None) -> Column:
             fields.append(F.lit(label).alias("label"))
         return F.struct(finish.alias("pos"), F.array_append(acc["marks"], F.struct(*fields)).alias("marks"))
 
-    walked = F.aggregate(
-        F.filter(zipped, lambda z: z["m"].isNotNull()),
-        F.struct(F.lit(0).alias("pos"), _empty(schema).alias("marks")),
-        step,
-    )
-    return F.when(text.isNull(), F.lit(None).cast(T.ArrayType(schema))).otherwise(walked["marks"])
+    def spans(matches: Column) -> Column:
+        # The second scan (split) runs only on texts where the first found a match.
+        zipped = F.arrays_zip(F.split(text, pat, -1).alias("p"), matches.alias("m"))
+        walked = F.aggregate(
+            F.filter(zipped, lambda z: z["m"].isNotNull()),
+            F.struct(F.lit(0).alias("pos"), _empty(schema).alias("marks")),
+            step,
+        )
+        return F.when(F.size(matches) == 0, _empty(schema)).otherwise(walked["marks"])
+
+    found = let(F.regexp_extract_all(text, pat, 0), spans)
+    return F.when(text.isNull(), F.lit(None).cast(T.ArrayType(schema))).otherwise(found)
 
 
 def window_marks(marks: Column, start: int | None = None, limit: int | None = None) -> Column:
