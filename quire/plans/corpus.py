@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import files as file_ops
 from ..sources import ingest
 from ..sources.content_json import read_content_json as _read_content_json
+from ..sources.files import read_files as _read_files
 from ..sources.files import validate_file_manifest as _validate
 from ..sources.html_pages import html_to_pages as _html_to_pages
 from ..sources.tables import read_table, spread
@@ -24,6 +25,11 @@ def corpus_pages(spark: SparkSession, root: str) -> DataFrame:
     return ingest.document_pages(source_files(spark, root))
 
 
+def read_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every uploaded file's bytes with its base name, media type and length."""
+    return _read_files(source_files(spark, root))
+
+
 def paginate_text(spark: SparkSession, root: str) -> DataFrame:
     """Text and Markdown files as pages of five lines, breaking at form feeds."""
     return _paginate_text(source_files(spark, root)).select("file_id", "page_index", "page_count", "text", "n_lines")

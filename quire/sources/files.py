@@ -6,7 +6,7 @@ Everything here is row-local: one projection over the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import media_type, utf8_text
@@ -64,3 +64,38 @@ def validate_file_manifest(files: DataFrame) -> DataFrame:
 def decoded_text(files: DataFrame) -> DataFrame:
     """Add ``text`` (UTF-8 decoded content, null when invalid or absent)."""
     return files.withColumn("text", utf8_text(F.col("content")))
+
+
+def read_files(files: DataFrame) -> DataFrame:
+    """Each file as its bytes with a base name and media type: file_id, name, media_type, length, content.
+
+    The name is the given filename, else the last segment of the path, else
+    'document' for unnamed bytes.
+    """
+    return with_media_type(files).select(
+        "file_id",
+        file_name(F.col("filename"), F.col("path")).alias("name"),
+        "media_type",
+        F.octet_length("content").cast("long").alias("length"),
+        "content",
+    )
+
+
+def read_binary_files(spark: SparkSession, path: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
+    """Files under ``path`` (any file system Spark reads) as path, name, content, length, modified.
+
+    Spark's ``binaryFile`` source lists and reads the files in parallel;
+    ``glob`` filters names (e.g. ``*.md``). Files whose names start with
+    ``_`` or ``.`` are skipped by Spark's listing.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(path)
+    return files.select(
+        "path",
+        file_name(F.lit(None).cast("string"), F.col("path")).alias("name"),
+        "content",
+        "length",
+        F.col("modificationTime").alias("modified"),
+    )

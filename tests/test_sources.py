@@ -127,3 +127,25 @@ def test_corpus_decodes(spark, small):
     rows = ingest_source_files(spark, small).collect()
     good = [r for r in rows if r["error"] is None]
     assert good and all(0 <= r["page_index"] < r["page_count"] for r in good)
+
+
+def test_read_binary_files_and_names(spark, tmp_path):
+    from quire.sources.files import read_binary_files, read_files
+
+    # Made up for the test: two small files and one skipped by its name.
+    (tmp_path / "a.md").write_bytes(b"# Title\nbody")
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "b.txt").write_bytes(b"plain")
+    (tmp_path / "_hidden.txt").write_bytes(b"skipped")
+    got = {r["name"]: (bytes(r["content"]), r["length"]) for r in read_binary_files(spark, str(tmp_path)).collect()}
+    assert got == {"a.md": (b"# Title\nbody", 12), "b.txt": (b"plain", 5)}
+    only_md = read_binary_files(spark, str(tmp_path), glob="*.md").collect()
+    assert [r["name"] for r in only_md] == ["a.md"]
+    table = spark.createDataFrame(
+        [(1, "x/y/report.pdf", None, "application/pdf", b"%PDF-1"), (2, "", None, None, b"raw"), (3, "p/q.txt", "given.md", None, None)],
+        "file_id long, path string, filename string, content_type string, content binary",
+    )
+    rows = {r["file_id"]: r for r in read_files(table).collect()}
+    assert rows[1]["name"] == "report.pdf" and rows[1]["length"] == 6 and rows[1]["media_type"] == "application/pdf"
+    assert rows[2]["name"] == "document" and rows[2]["media_type"] is None
+    assert rows[3]["name"] == "given.md" and rows[3]["length"] is None and rows[3]["media_type"] == "text/plain"
