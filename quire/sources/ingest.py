@@ -19,7 +19,7 @@ from ..functions.arrays import explode_rows
 from .content_json import CONTENT
 from .files import with_media_type
 from .html_pages import html_blocks
-from .text_pages import LINES_PER_PAGE, chunk_lines, text_to_pages
+from .text_pages import LINES_PER_PAGE, chunk_lines, text_to_pages, with_page_count
 
 # A decoder takes file rows (file_id, tenant_id, media_type, content, ...) and
 # returns page rows (file_id, page_index, text).
@@ -70,22 +70,28 @@ def classify_and_decode(files: DataFrame, per_page: int = LINES_PER_PAGE) -> Dat
 
 
 def ingest_pages(files: DataFrame, per_page: int = LINES_PER_PAGE) -> DataFrame:
-    """One row per page of every decodable file, plus one row per rejected file."""
+    """One row per page of every decodable file, plus one row per rejected file.
+
+    Page count and error come out of the generator with each row, so filters
+    on them (pages versus quarantine) are not pushed below it with the
+    decoding copied into the filter.
+    """
     decoded = classify_and_decode(files, per_page)
-    good = F.when(F.col("error").isNull(), F.col("page_texts"))
-    return decoded.select(
-        "file_id",
-        "tenant_id",
-        F.posexplode_outer(good).alias("page_index", "text"),
-        F.when(F.col("error").isNull(), F.size("page_texts")).alias("page_count"),
-        "error",
-    ).select(
+    no_text = F.lit(None).cast("string")
+    pages = F.transform(
+        "page_texts",
+        lambda t: F.struct(t.alias("text"), F.size("page_texts").alias("page_count"), no_text.alias("error")),
+    )
+    rejected = F.array(F.struct(no_text.alias("text"), F.lit(None).cast("int").alias("page_count"), F.col("error").alias("error")))
+    entries = F.when(F.col("error").isNull(), pages).otherwise(rejected)
+    rows = explode_rows(decoded, ["file_id", "tenant_id"], entries, "_e", position="_pos")
+    return rows.select(
         "file_id",
         "tenant_id",
-        F.col("page_index").cast("int"),
-        F.col("page_count").cast("int"),
-        "text",
-        "error",
+        F.when(F.col("_e.error").isNull(), F.col("_pos")).cast("int").alias("page_index"),
+        F.col("_e.page_count").cast("int").alias("page_count"),
+        F.col("_e.text").alias("text"),
+        F.col("_e.error").alias("error"),
     )
 
 
@@ -166,12 +172,13 @@ def document_pages(files: DataFrame, per_page: int = LINES_PER_PAGE, keep: list[
     )
     return (
         explode_rows(
-            decodable.select(*keep, page_texts.alias("_pages")),
-            [*keep, F.size("_pages").alias("page_count")],
-            "_pages",
-            "text",
-            position="page_index",
-        ).select(*keep, F.col("page_index").cast("int"), F.col("page_count").cast("int"), "text")
+            decodable.select(*keep, page_texts.alias("_pages")), keep, with_page_count("_pages"), "_p", position="page_index"
+        ).select(
+            *keep,
+            F.col("page_index").cast("int"),
+            F.col("_p.page_count").cast("int").alias("page_count"),
+            F.col("_p.page").alias("text"),
+        )
     )
 
 

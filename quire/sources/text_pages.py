@@ -41,17 +41,26 @@ def text_to_pages(text: Column, per_page: int = LINES_PER_PAGE) -> Column:
     return F.flatten(F.transform(section_lines, lambda lines: chunk_lines(lines, per_page)))
 
 
+def with_page_count(pages: str) -> Column:
+    """Each page of the array column ``pages`` paired with the page count, as struct(page, page_count).
+
+    The count travels through the generator with every page, so a later
+    filter on page_count stays above the generator; computed beside it, the
+    filter would be pushed below the generator with the whole page
+    expression copied into it.
+    """
+    return F.transform(pages, lambda p: F.struct(p.alias("page"), F.size(F.col(pages)).alias("page_count")))
+
+
 def explode_pages(df: DataFrame, pages: Column, keep: list[str]) -> DataFrame:
     """One row per page with page_index, page_count, text and n_lines."""
     staged = df.select(*keep, pages.alias("_pages"))
-    return explode_rows(
-        staged, [*keep, F.size("_pages").alias("page_count")], "_pages", "_lines", position="page_index"
-    ).select(
+    return explode_rows(staged, keep, with_page_count("_pages"), "_p", position="page_index").select(
         *keep,
         F.col("page_index").cast("int").alias("page_index"),
-        F.col("page_count").cast("int").alias("page_count"),
-        F.array_join("_lines", "\n").alias("text"),
-        F.size("_lines").cast("int").alias("n_lines"),
+        F.col("_p.page_count").cast("int").alias("page_count"),
+        F.array_join("_p.page", "\n").alias("text"),
+        F.size("_p.page").cast("int").alias("n_lines"),
     )
 
 
