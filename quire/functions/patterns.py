@@ -36,15 +36,31 @@ PII_CLASSES: dict[str, str] = {
 
 _WORD_CHAR = r"[\p{L}\p{M}\p{Nd}\p{Pc}]"
 UNICODE_BOUNDARY = f"(?:(?<={_WORD_CHAR})(?!{_WORD_CHAR})|(?<!{_WORD_CHAR})(?={_WORD_CHAR}))"
+# A boundary before an atom that only matches word characters: the previous character is not one.
+WORD_START = f"(?<!{_WORD_CHAR})"
+# A boundary after such an atom: the next character is not a word character.
+WORD_END = f"(?!{_WORD_CHAR})"
 
 
 def java_pattern(pattern: str) -> str:
-    """Rewrite ``\\b`` as a Unicode word boundary for Java's regex engine."""
+    """Rewrite ``\\b`` as a Unicode word boundary for Java's regex engine.
+
+    In every preset each ``\\b`` touches an atom that matches only word
+    characters (digits, hex digits, letters): a ``\\b`` followed by ``)``,
+    ``|`` or the end of the pattern closes such an atom, any other opens one.
+    Next to a word character a boundary is a single look-around on the other
+    side, which is what is emitted; it matches exactly what the two-sided
+    boundary would, at a fraction of the cost per position scanned.
+    """
     out, i = [], 0
     while i < len(pattern):
         if pattern[i] == "\\" and i + 1 < len(pattern):
             pair = pattern[i : i + 2]
-            out.append(UNICODE_BOUNDARY if pair == r"\b" else pair)
+            if pair == r"\b":
+                following = pattern[i + 2 : i + 3]
+                out.append(WORD_END if following in ("", ")", "|") else WORD_START)
+            else:
+                out.append(pair)
             i += 2
         else:
             out.append(pattern[i])

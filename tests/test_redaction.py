@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from quire.functions.patterns import PRESETS
 from quire.operators import redaction as red
@@ -70,3 +71,28 @@ def test_no_preset_survives(spark):
         assert not any(regex.search(p, r["text"]) for p in PRESETS.values())
         assert len(r["text"]) == len(SAMPLE if r["page_index"] == 0 else "nothing here")
     assert "\n" in done[0]["text"]
+
+
+def test_one_sided_boundaries_match_the_two_sided_form(spark, small):
+    from quire.functions.patterns import PRESETS, UNICODE_BOUNDARY, preset_pattern
+    from quire.plans.redaction import text_pages
+
+    # Made up for the test: matches and near misses next to accents, CJK, underscores and digits.
+    samples = [
+        "é123-45-6789 x 123-45-6789 _123-45-6789 123-45-6789é 漢123-45-6789",
+        "call (555) 123-4567 or 555.123.4567x or é555-123-4567",
+        "cards 4111 1111 1111 1111 4111-1111-1111-11112 ü4111111111111111",
+        "ip 10.0.0.1 é10.0.0.1 10.0.0.1_ fe80::1 2001:db8::ff00:42:8329",
+        "at 12:30pm or 23:59 é12:30 on 2026-01-31 or 1/2/26 zip 12345-6789",
+        "VIN 1HGCM82633A004352 MAC 00:1A:2b:3C:4d:5E www.example.test/a?b=c.",
+    ]
+    rows = [(t,) for t in samples]
+    pages = text_pages(spark, small).select("text")
+    texts = spark.createDataFrame(rows, "text string").unionByName(pages)
+    for name, source in PRESETS.items():
+        generic = source.replace(r"\b", UNICODE_BOUNDARY)
+        got = texts.select(
+            F.regexp_extract_all("text", F.lit(preset_pattern(name)), 0).alias("a"),
+            F.regexp_extract_all("text", F.lit(generic), 0).alias("b"),
+        )
+        assert got.filter(F.col("a") != F.col("b")).count() == 0, name
