@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.patterns import PII_CLASSES, PRESETS
+from ..operators import entities as ent
 from ..operators import redaction as red
 from ..session import materialize
 from ..sources.tables import read_table
@@ -205,3 +206,24 @@ def entity_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Detections dropped from redaction, with the reason (label, score, offsets, page, duplicate)."""
     detections = read_table(spark, root, "entity_detections")
     return entity_marks(detections, text_pages(spark, root))["rejects"]
+
+
+SENSITIVE_CRITERIA = "names, email addresses, phone numbers, credit card numbers and social security numbers"
+
+
+def detect_sensitive_entities(spark: SparkSession, root: str, criteria: str = SENSITIVE_CRITERIA) -> DataFrame:
+    """Sensitive spans found by a token model trained on the outside detector's spans.
+
+    The detections that pass the checks of :func:`entity_marks` (known label,
+    score, offsets within the page) label the tokens of the text pages; the
+    model learnt from them then marks every page, and the spans of the
+    labels named by ``criteria`` are returned: file_id, page_index, start,
+    end, label, score.
+    """
+    ent.criteria_labels(criteria)
+    keys = ["file_id", "page_index"]
+    pages = text_pages(spark, root)
+    detections = read_table(spark, root, "entity_detections")
+    marks = entity_marks(detections, pages, labels=ent.KNOWN_LABELS)["marks"]
+    fitted = ent.fit_entities(ent.labelled_tokens(ent.page_tokens(pages, keys), marks, keys))
+    return ent.detect(fitted, pages, keys, criteria).select(*keys, "start", "end", "label", "score")
