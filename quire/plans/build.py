@@ -12,7 +12,7 @@ from ..operators import actions as act
 from ..operators import assembly as asm
 from ..operators import layout as lay
 from ..operators import outputs as outs
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from ..sources.tables import read_table
 from .corpus import corpus_pages
 
@@ -182,7 +182,10 @@ def build_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Every requested document rendered in its output format (one row per document)."""
     src = build_inputs(spark, root)
     built = asm.assemble(src["parts"], src["pages"])
-    ran = act.apply_actions(built["pages"], built["parts"], act.parse_actions(src["actions"]))
+    # Parsed actions (one row per action) are read by several branches; computing them once
+    # also keeps their JSON parsing and checks out of every later plan.
+    parsed = materialize(act.parse_actions(src["actions"]))
+    ran = act.apply_actions(built["pages"], built["parts"], parsed)
     return outs.render_requests(ran, outs.parse_output_requests(src["actions"]))
 
 
