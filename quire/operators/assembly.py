@@ -91,7 +91,7 @@ def assemble(parts: DataFrame, pages: DataFrame) -> dict[str, DataFrame]:
     null, the failing part_index and error ``part <i>: <reason>``.
     ``parts``: the resolved part table of :func:`resolve_parts`.
     """
-    resolved = materialize(resolve_parts(distinct_parts(parts), pages))
+    resolved = materialize(resolve_parts(distinct_parts(parts), pages), "build-parts")
     ok = resolved.filter(F.col("doc_error").isNull())
     file_parts = ok.filter(F.col("kind").isin(*FILE_KINDS))
     src = pages.select(

@@ -184,7 +184,7 @@ def build_outputs(spark: SparkSession, root: str) -> DataFrame:
     built = asm.assemble(src["parts"], src["pages"])
     # Parsed actions (one row per action) are read by several branches; computing them once
     # also keeps their JSON parsing and checks out of every later plan.
-    parsed = materialize(act.parse_actions(src["actions"]))
+    parsed = materialize(act.parse_actions(src["actions"]), "build-actions")
     ran = act.apply_actions(built["pages"], built["parts"], parsed)
     return outs.render_requests(ran, outs.parse_output_requests(src["actions"]))
 

@@ -182,7 +182,9 @@ def redaction_leak_audit(spark: SparkSession, root: str) -> DataFrame:
 
     # The redacted pages feed seven checks; they are computed once (13 preset
     # scans and the blanking per page) into the checkpoint folder.
-    pages = materialize(redacted_corpus(text_pages(spark, root)).select("file_id", "page_index", "page_count", "text"))
+    pages = materialize(
+        redacted_corpus(text_pages(spark, root)).select("file_id", "page_index", "page_count", "text"), "redacted-pages"
+    )
     notes = current_annotations(spark, root)
     matched = red.annotation_matches(notes, list(PRESETS)).select("file_id", "annotation_id")
     kept = notes.join(matched, ["file_id", "annotation_id"], "left_anti").filter(F.col("text").isNotNull())

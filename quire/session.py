@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,13 +60,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's checkpoint folder and read it from there.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the session's checkpoint folder and read it back.
 
-    For small intermediate tables (one row per part or per document) that
-    several branches of a plan read: without it each branch would recompute
-    the table's whole lineage, including decoding the corpus it was derived
-    from. The checkpoint is reliable, so a lost executor does not lose it.
+    For intermediate tables that several branches of a plan read: without it
+    each branch would recompute the table's whole lineage, including decoding
+    the corpus it was derived from. The table lives on the shared checkpoint
+    file system, so a lost executor does not lose it, and reading it back
+    cuts the lineage; Parquet keeps it columnar and compressed however large
+    it is. Each call writes a folder of its own.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
