@@ -30,6 +30,9 @@ from .textarrays import column_bytes, in_steps, mix
 #: Bytes under the rolling hash, and starts that choose among each other's triggers.
 ROLL, SPAN = 16, 256
 
+#: Texts hashed at once: each byte takes about forty while its trigger is sought.
+STEP = 2 << 20
+
 CELL = "doc_id long, at int, first int, last int, core long, whole long"
 
 
@@ -90,7 +93,7 @@ def _cells(rows: list[tuple], names: str) -> pa.RecordBatch:
 
 def _parsed(length: int):
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_steps(batches, "text"):
+        for batch in in_steps(batches, "text", STEP):
             data, offsets = column_bytes(batch.column("text"))
             view, ids, rows = memoryview(data), batch.column("doc_id").to_pylist(), []
             for row, first, last, trigger in zip(*(x.tolist() for x in phrases(data, offsets, length))):
@@ -106,7 +109,7 @@ def _contents(length: int):
     """Cut out the text that open phrases cover; places then count from the start of that text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_steps(batches, "text"):
+        for batch in in_steps(batches, "text", STEP):
             data, offsets = column_bytes(batch.column("text"))
             rows = []
             for row, (doc, open_phrases) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("open").to_pylist())):
@@ -122,7 +125,7 @@ def _contents(length: int):
 def _quarters(cell: int, length: int):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "at", "first", "last", "base", "text"]
-        for batch in in_steps(batches, "text"):
+        for batch in in_steps(batches, "text", STEP):
             rows = []
             for doc, at, first, last, base, text in zip(*(batch.column(n).to_pylist() for n in names)):
                 view = memoryview(text)
@@ -130,7 +133,8 @@ def _quarters(cell: int, length: int):
                 while low <= last:
                     high = min(last, at - (at - low) // cell * cell)
                     core, whole = _keys(view, at - base, low - base, high - base, cell, length)
-                    rows.append((doc, at, low, high, core, whole, base, text))
+                    own = text[low - base : max(high + length, at) - base]
+                    rows.append((doc, at, low, high, core, whole, low, own))
                     low = high + 1
             yield _cells(rows, "doc_id at first last core whole base text")
 
@@ -157,7 +161,7 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     """doc_id and ``spans``, ordered and apart, of the bytes that ``length``-byte strings standing elsewhere too cover."""
     texts = documents.select("doc_id", "text")
     parsed = materialize(texts.mapInArrow(_parsed(length), CELL), "phrases")
-    level = materialize(_counted(parsed, "shared-phrases"), "counted-phrases")
+    level = _counted(parsed, "shared-phrases")
     found = [level.where("settled").select("doc_id", "first", "last")]
     waiting = level.where("compared").groupBy("doc_id").agg(F.collect_list(F.struct("at", "first", "last")).alias("open"))
     fields = "doc_id long, at int, first int, last int, base long, text binary"
@@ -166,9 +170,9 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     while cell > 1:
         cell //= 4
         cells = rows.mapInArrow(_quarters(cell, length), CELL + ", base long, text binary")
-        level = materialize(_counted(materialize(cells, "cells"), "shared-cells"), "counted-cells")
+        level = _counted(cells, "shared-cells")
         found.append(level.where("settled").select("doc_id", "first", "last"))
-        rows = level.where("compared").select("doc_id", "at", "first", "last", "base", "text")
+        rows = materialize(level.where("compared").select("doc_id", "at", "first", "last", "base", "text"), "open-cells")
     every = found[0]
     for part in found[1:]:
         every = every.unionByName(part)
