@@ -134,7 +134,7 @@ def invoice_fields(maps: DataFrame, doc_key: str = "file_id") -> DataFrame:
         F.when(raw_date.rlike(ISO_DATE), F.try_to_timestamp(raw_date, F.lit("yyyy-MM-dd")).cast("date")).alias(
             "invoice_date"
         ),
-        F.when(raw_total.rlike(AMOUNT), raw_total.cast("decimal(18,2)")).alias("total_due"),
+        F.when(raw_total.rlike(AMOUNT), raw_total.try_cast("decimal(18,2)")).alias("total_due"),
         get("Currency").alias("currency"),
     )
 

@@ -87,6 +87,7 @@ def with_layout(df: DataFrame, layout_col: str = "layout", prefix: str = "") ->
     staged = staged.withColumn("_valid", valid)
     out = staged.select(
         *[c for c in df.columns],
+        F.when(F.col("_lay_parsed") & (w > 0) & (h > 0), F.struct(w.alias("width"), h.alias("height"))).alias(f"{prefix}size"),
         F.when(F.col("_valid"), w).alias(f"{prefix}width"),
         F.when(F.col("_valid"), h).alias(f"{prefix}height"),
         F.when(F.col("_valid"), F.col("_m_left")).alias(f"{prefix}content_x"),
@@ -100,13 +101,12 @@ def with_layout(df: DataFrame, layout_col: str = "layout", prefix: str = "") ->
 
 
 def with_page_size(df: DataFrame, layout_col: str = "layout") -> DataFrame:
-    """Add page_width and page_height: the layout's size when valid, else Letter."""
+    """Add page_width and page_height: the size that the layout names, whatever its margins, else Letter."""
     resolved = with_layout(df, layout_col, prefix="_pl_")
-    ok = F.col(layout_col).isNotNull() & F.col("_pl_valid")
     return resolved.select(
         *df.columns,
-        F.when(ok, F.col("_pl_width")).otherwise(F.lit(LETTER[0])).alias("page_width"),
-        F.when(ok, F.col("_pl_height")).otherwise(F.lit(LETTER[1])).alias("page_height"),
+        F.coalesce(F.col("_pl_size.width"), F.lit(LETTER[0])).alias("page_width"),
+        F.coalesce(F.col("_pl_size.height"), F.lit(LETTER[1])).alias("page_height"),
     )
 
 

@@ -119,6 +119,37 @@ def preset_marks(text: Column, presets: Iterable[str] | None = None) -> Column:
     return F.concat(*arrays) if len(arrays) > 1 else arrays[0]
 
 
+def lasting_marks(text: Column, presets: Iterable[str] | None = None) -> Column:
+    """Marks of several presets after whose blanking none of them matches any more.
+
+    Blanking can uncover a match: the digits behind an address become a
+    number of their own once the address is gone. Marked texts are therefore
+    searched again until nothing is found; each turn blanks a character at
+    least, so a text has at most as many turns as characters.
+    """
+    names = list(presets) if presets is not None else list(PRESETS)
+
+    def turn(state, _):
+        def add(found):
+            return F.struct(
+                blank_spans(state["text"], merge_spans(found)).alias("text"),
+                F.concat(state["marks"], found).alias("marks"),
+                (F.size(found) == 0).alias("clean"),
+            )
+
+        return F.when(state["clean"], state).otherwise(let(preset_marks(state["text"], names), add))
+
+    def repeat(first):
+        def search(blanked):
+            start = F.struct(blanked.alias("text"), first.alias("marks"), F.lit(False).alias("clean"))
+            turns = F.sequence(F.lit(0), F.length(text))
+            return F.when(any_preset_match(blanked, names), F.aggregate(turns, start, turn)["marks"]).otherwise(first)
+
+        return F.when(F.size(first) == 0, first).otherwise(let(blank_spans(text, merge_spans(first)), search))
+
+    return let(preset_marks(text, names), repeat)
+
+
 def merge_spans(marks: Column) -> Column:
     """Sort spans and merge those that overlap or touch; result is struct(start, end)."""
     plain = F.transform(marks, lambda m: F.struct(m["start"].cast("int").alias("start"), m["end"].cast("int").alias("end")))

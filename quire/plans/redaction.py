@@ -62,7 +62,7 @@ def apply_redactions(spark: SparkSession, root: str, literal: str = TOTAL_DUE) -
 
 def redacted_corpus(pages: DataFrame) -> DataFrame:
     """Pages with all 13 presets marked and applied; keeps the per-preset marks in ``audit``."""
-    marked = pages.withColumn("audit", red.preset_marks(F.col("text")))
+    marked = pages.withColumn("audit", red.lasting_marks(F.col("text")))
     return red.apply_marks(marked.withColumn("marks", F.col("audit")))
 
 
@@ -97,7 +97,7 @@ def pii_exposure(pages: DataFrame) -> DataFrame:
         "file_id",
         "page_index",
         *[red.count_matches(text, [name]).alias(col) for name, col in PII_CLASSES.items()],
-        red.preset_marks(text, list(PII_CLASSES)).alias("marks"),
+        red.lasting_marks(text, list(PII_CLASSES)).alias("marks"),
         text,
     )
     applied = red.apply_marks(counted).withColumn("remaining", red.count_matches(F.col("text"), list(PII_CLASSES)))
@@ -139,8 +139,9 @@ def entity_marks(
         .when((F.col("start_offset") < 0) | (F.col("end_offset") > F.col("_len")), F.lit("past_end"))
     )
     span = ["file_id", "page_index", "start_offset", "end_offset", "_label"]
+    # Copies are counted among the accepted ones alone, so a rejected delivery never displaces a good one.
     ranked = joined.withColumn("_reason", reason).withColumn(
-        "_copy", F.row_number().over(Window.partitionBy(*span).orderBy("detection_id"))
+        "_copy", F.row_number().over(Window.partitionBy(*span, F.col("_reason").isNull()).orderBy("detection_id"))
     )
     final_reason = F.when(F.col("_reason").isNull() & (F.col("_copy") > 1), F.lit("duplicate")).otherwise(F.col("_reason"))
     ranked = ranked.withColumn("_reason", final_reason)
