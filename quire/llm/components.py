@@ -22,6 +22,14 @@ def _stars(edges: DataFrame, both_ways: bool) -> DataFrame:
     return tied.where("a <> b").distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one smaller node that itself hangs on none."""
+    ends = edges.select(F.col("a").alias("u"), F.lit(1).alias("low"), F.lit(0).alias("high"))
+    ends = ends.unionByName(edges.select(F.col("b").alias("u"), F.lit(0).alias("low"), F.lit(1).alias("high")))
+    sums = ends.groupBy("u").agg(F.sum("low").alias("low"), F.max("high").alias("high"))
+    return sums.where("low > 1 or (low > 0 and high > 0)").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node of edges (a, b).
 
@@ -30,13 +38,9 @@ def components(edges: DataFrame) -> DataFrame:
     written to the checkpoint folder, so the lineage stays short. Components
     of any size are handled by joins. Nodes without an edge don't appear.
     """
-    edges = materialize(edges.where("a <> b").select("a", "b").distinct(), "edges")
-    before = None
-    while True:
-        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == before:
-            break
-        before = seen
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = materialize(edges.distinct(), "edges")
+    while not _are_stars(edges):
         edges = materialize(_stars(_stars(edges, True), False), "edges")
     roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

@@ -175,13 +175,14 @@ def linked_documents(documents: DataFrame, size: int = 3, percent: int = 85, blo
     at_home = shingles.where("doc_id <> family").withColumn("block", home)
     guides = shingles.where("doc_id = family").select("*", every)
     links = materialize(checked(at_home.unionByName(guides)), "links")
-    if shingles.where("blocks > 1").limit(1).count():
+    if shingles.where("blocks > 1").isEmpty():
+        roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    else:
         tied = components(links).select(F.col("node").alias("doc_id"), "root")
         apart = shingles.where("blocks > 1").join(tied, "doc_id", "left").where("root is null or root <> family").drop("root")
         wide = shingles.where("blocks > 1").withColumn("block", home)
         visits = apart.select("*", every).where(F.col("block") != home)
-        links = links.unionByName(checked(wide.unionByName(visits)))
-    roots = components(links)
+        roots = components(links.unionByName(checked(wide.unionByName(visits))))
     linked = sets.select("same", "node").join(roots, "node", "left").select("same", F.coalesce("root", "node").alias("root"))
     joined = digests.select("doc_id", "n_shingles", "same").join(linked, "same", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
