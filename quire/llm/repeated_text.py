@@ -180,7 +180,9 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     return ordered
 
 
-def _cut_out(names: list[str]):
+def _cut_out(names: list[str], as_text: bool):
+    """Cut the spans out of each text; as text, characters cut in two go from both sides."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_steps(batches, "_text"):
             data, offsets = column_bytes(batch.column("_text"))
@@ -196,36 +198,41 @@ def _cut_out(names: list[str]):
                     gone += max(0, span["b"] - end)
                     end = max(end, span["b"])
                 parts.append(text[end:])
-                kept.append(b"".join(p.tobytes() for p in parts))
+                if as_text:
+                    kept.append("".join(p.tobytes().decode("utf-8", "ignore") for p in parts))
+                else:
+                    kept.append(b"".join(p.tobytes() for p in parts))
                 removed.append(gone)
                 runs.append(n)
-            arrays = [*(batch.column(n) for n in names), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, names=[*names, "kept_bytes", "n_removed", "n_spans"])
+            rest = pa.array(kept, pa.string() if as_text else pa.binary())
+            arrays = [*(batch.column(n) for n in names), rest, pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
+            yield pa.RecordBatch.from_arrays(arrays, names=[*names, "_kept", "n_removed", "n_spans"])
 
     return cut
 
 
-def without_repeats(documents: DataFrame, keep: list[str], length: int = 400) -> DataFrame:
-    """The columns ``keep`` of every document, its remaining bytes ``kept_bytes``, n_removed and n_spans.
+def without_repeats(documents: DataFrame, keep: list[str], length: int = 400, as_text: bool = False) -> DataFrame:
+    """The columns ``keep`` of every document, what remains of it (``_kept``), n_removed and n_spans.
 
     Each byte goes that a ``length``-byte string covers which starts at any
     other place of the corpus, the same document included; the first copy
     goes like the others. Strings are judged on the texts as given. A null
-    text is an empty one. doc_id should tell documents apart: rows that share
+    text is an empty one. What remains is binary, or with ``as_text`` a string
+    without the characters of which a cut leaves only some bytes. doc_id should tell documents apart: rows that share
     one lose what either would lose, rows without one lose nothing.
     """
-    spans = repeated_spans(documents, length).withColumnRenamed("doc_id", "_doc")
+    spans = repeated_spans(documents, length).select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
     rows = documents.select(*keep, F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
-    joined = rows.join(spans, F.col("_id") == F.col("_doc"), "left").select(*keep, "_text", F.col("spans").alias("_spans"))
-    schema = documents.select(*keep).schema.add("kept_bytes", "binary").add("n_removed", "long").add("n_spans", "long")
-    return joined.mapInArrow(_cut_out(keep), schema)
+    joined = rows.join(spans, F.col("_id") == F.col("_doc"), "left").select(*keep, "_text", "_spans")
+    schema = documents.select(*keep).schema.add("_kept", "string" if as_text else "binary").add("n_removed", "long").add("n_spans", "long")
+    return joined.mapInArrow(_cut_out(keep, as_text), schema)
 
 
 def repeat_report(documents: DataFrame, length: int = 400) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept_sha256 of every document."""
     cut = without_repeats(documents, ["doc_id"], length)
-    size = (F.octet_length("kept_bytes") + F.col("n_removed")).cast("long")
-    return cut.select("doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    size = (F.octet_length("_kept") + F.col("n_removed")).cast("long")
+    return cut.select("doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("_kept", 256).alias("kept_sha256"))
 
 
 def drop_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
@@ -234,7 +241,5 @@ def drop_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     A character of which a cut leaves only some bytes goes too.
     """
     keep = [c for c in documents.columns if c not in ("text", "n_chars")]
-    cut = without_repeats(documents, keep, length)
-    text = F.expr("try_validate_utf8(cast(kept_bytes as string))")
-    cut = cut.withColumn("text", F.coalesce(text, F.regexp_replace(F.decode("kept_bytes", "UTF-8"), "�", "")))
+    cut = without_repeats(documents, keep, length, as_text=True).withColumnRenamed("_kept", "text")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)

@@ -216,3 +216,21 @@ def test_toxicity_learns_marked_words(spark):
     assert np.mean([r["predicted"] == r["toxic"] for r in out]) >= 0.95
     empty = toxicity.toxicity_scores(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"), marked)
     assert {r["predicted"] for r in empty.collect()} == {0}
+
+
+def test_cut_texts_hold_whole_characters(spark):
+    # Made-up text. The first byte of "ü" also ends a repeated string, so the rest of it goes too.
+    odd, even = "é" * 300, "aé" * 250
+    rows = [(1, f"x{odd}y", 0, "k"), (2, f"{odd}ü", 0, "k"), (3, f"ê{even}", 0, None), (4, f"è{even}ß", 0, "k"), (5, "�kept", 0, "k"), (6, None, 0, "k")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string")
+    out = {r["doc_id"]: r for r in repeated_text.drop_repeats(documents).collect()}
+    assert [out[i]["text"] for i in range(1, 7)] == ["xy", "", "ê", "èß", "�kept", ""]
+    assert all(out[i]["n_chars"] == len(out[i]["text"]) and out[i]["spans"] == rows[i - 1][3] for i in out)
+
+
+def test_filters_take_empty_tables(spark, documents):
+    empty = documents.limit(0)
+    assert host_quality.keep_good_documents(empty).count() == 0
+    assert near_dedup.keep_one_of_each(empty).count() == 0
+    assert repeated_text.drop_repeats(empty).count() == 0
+    assert packing.packed_documents(empty, vocabulary("word_bpe_49k.json")).count() == 0
