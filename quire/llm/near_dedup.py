@@ -102,10 +102,16 @@ def links_in_family(sets: list[np.ndarray], percent: int) -> np.ndarray:
     with all others at once, and the walk ends when all sets are reached.
     """
     sizes = np.array([len(s) for s in sets])
-    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    _, numbers, counts = np.unique(flat, return_inverse=True, return_counts=True)
-    holders = owner[np.argsort(numbers, kind="stable")]
-    starts, begin = np.cumsum(counts) - counts, np.cumsum(sizes) - sizes
+    flat = np.concatenate(sets)
+    order = np.argsort(flat, kind="stable")
+    fresh = np.diff(flat[order]) != 0
+    starts = np.concatenate(([0], np.flatnonzero(fresh) + 1))
+    counts = np.diff(np.append(starts, len(flat)))
+    numbers = np.empty(len(flat), np.int32)
+    numbers[order] = np.repeat(np.arange(len(starts), dtype=np.int32), counts)
+    holders = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    begin = np.cumsum(sizes) - sizes
+    del flat, order, fresh
     root = np.full(len(sets), -1)
     for first in range(len(sets)):
         if root[first] >= 0:

@@ -17,7 +17,7 @@ WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
 #: Texts of one step hold about this many bytes, so that a task's memory doesn't grow with the batch.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 2 << 20
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
