@@ -173,24 +173,31 @@ def blank_pages(parts: DataFrame) -> dict[str, DataFrame]:
     return {"pages": pages, "errors": errors}
 
 
-def lookup_documents(parts: DataFrame, pages: DataFrame) -> DataFrame:
+def lookup_documents(parts: DataFrame, pages: DataFrame, files: DataFrame, layers: DataFrame) -> DataFrame:
     """Document parts checked against the stored files: found, layer, pages selected.
 
-    Stored files have only the default layer, named by a null layer.
+    Identical part rows count once; differing ones that share an index all
+    stay. Every stored file has the default layer, which a null or blank
+    layer means; other layers are looked up in ``layers`` by trimmed,
+    lower-case name.
     """
     counts = pages.filter(F.col("page_index") == 0).select(
         F.col("file_id").alias("_fid"), F.col("page_count").alias("_n")
     )
-    doc_parts = distinct_parts(parts).filter(F.col("kind") == "document")
+    name = F.lower(F.trim(F.col("layer")))
+    stored = files.select(F.col("file_id").alias("src_file_id"), F.lit(True).alias("_stored")).distinct()
+    saved = layers.select(F.col("file_id").alias("src_file_id"), name.alias("_layer"), F.lit(True).alias("_saved")).distinct()
+    doc_parts = parts.filter(F.col("kind") == "document").distinct().withColumn("_layer", name)
+    doc_parts = doc_parts.join(stored, "src_file_id", "left").join(saved, ["src_file_id", "_layer"], "left")
     joined = doc_parts.join(counts, doc_parts["src_file_id"] == counts["_fid"], "left")
     s, e = resolve_range(F.col("page_start"), F.col("page_end"), F.col("_n"))
     valid = F.coalesce(range_is_valid(s, e, F.col("_n")), F.lit(False))
-    layer = F.lower(F.trim(F.col("layer")))
+    has_layer = (F.coalesce("_layer", F.lit("")) == "") | F.col("_saved").isNotNull()
     return joined.select(
         "out_doc_id",
         "part_index",
         F.col("_n").isNotNull().alias("found"),
-        layer.isNull().alias("layer_ok"),
+        (F.col("_stored").isNotNull() & has_layer).alias("layer_ok"),
         F.when(valid, e - s + 1).otherwise(F.lit(0)).cast("int").alias("pages_selected"),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ..functions.arrays import explode_rows
 from ..functions.text import normalise_newlines, word_count
-from .redaction import match_spans
+from .redaction import let, match_spans
 
 CHAR_WIDTH = 6.0
 LINE_HEIGHT = 12.0
@@ -264,6 +264,11 @@ def heading_chunks(lines: Column) -> Column:
     0 and an empty path. A path joins the texts of the heading and of its
     open ancestors (lower levels) with ' > '.
     """
+    return let(lines, lambda own: let(_chunk_heads(own), lambda chunks: _chunk_texts(own, chunks)))
+
+
+def _chunk_heads(lines: Column) -> Column:
+    """Where each chunk starts, with its level, heading and path."""
     marked = F.transform(
         lines,
         lambda l, i: F.struct(
@@ -298,7 +303,10 @@ def heading_chunks(lines: Column) -> Column:
         first_head > 0,
         F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("level"), F.lit("").alias("heading"), F.lit("").alias("path"))),
     ).otherwise(F.array().cast(T.ArrayType(CHUNK)))
-    chunks = F.concat(lead, folded)
+    return F.concat(lead, folded)
+
+
+def _chunk_texts(lines: Column, chunks: Column) -> Column:
     n = F.size(chunks)
 
     def body(c, j):

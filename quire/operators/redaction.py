@@ -103,7 +103,13 @@ def check_pattern(pattern: str) -> str:
 
 
 def regex_marks(text: Column, pattern: str, start: int | None = None, limit: int | None = None) -> Column:
-    return window_marks(match_spans(text, check_pattern(pattern)), start, limit)
+    """Marks of a regular expression; a match of no characters (as of a look-ahead) fails the job."""
+
+    def checked(marks: Column) -> Column:
+        empty = F.exists(marks, lambda m: m["start"] == m["end"])
+        return F.when(empty, F.raise_error(F.lit(f"pattern {pattern!r} matches without any character"))).otherwise(marks)
+
+    return window_marks(let(match_spans(text, check_pattern(pattern)), checked), start, limit)
 
 
 def text_marks(

@@ -45,7 +45,8 @@ def blank_pages(spark: SparkSession, root: str) -> DataFrame:
 def lookup_documents(spark: SparkSession, root: str) -> DataFrame:
     """Stored documents named by document parts: found, layer and pages selected."""
     src = build_inputs(spark, root)
-    return asm.lookup_documents(src["parts"], src["pages"])
+    files, layers = read_table(spark, root, "source_files"), read_table(spark, root, "stored_layers")
+    return asm.lookup_documents(src["parts"], src["pages"], files, layers)
 
 
 def merge_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +57,7 @@ def merge_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def set_page_layout(spark: SparkSession, root: str) -> DataFrame:
     """Page and content boxes of each part's layout request."""
-    return lay.set_page_layout(asm.distinct_parts(read_table(spark, root, "build_parts")))
+    return lay.set_page_layout(read_table(spark, root, "build_parts").distinct())
 
 
 def set_metadata(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +141,7 @@ def watermarks(spark: SparkSession, root: str, kind: str) -> DataFrame:
     cols.append(F.coalesce(F.col("w.a.opacity"), F.lit(1.0)).alias("opacity"))
     rows = good.select(*cols, F.lit(None).cast("string").alias("error"))
     bad = (
-        joined.filter((F.col("p.page_index") == 0) & (F.col("w.problem").isNotNull() | ~ok_range))
+        joined.filter((i == 0) & (F.col("w.problem").isNotNull() | ~ok_range))
         .select(
             F.col("p.out_doc_id").alias("out_doc_id"),
             F.col("w.action_index").alias("action_index"),

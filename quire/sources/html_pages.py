@@ -11,6 +11,9 @@ if anything is left. Lines then page like plain text.
 
 from __future__ import annotations
 
+import json
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +27,12 @@ _DROPPED = r"(?is)<script\b.*?(?:</script\s*>|\z)|<style\b.*?(?:</style\s*>|\z)|
 _CUT = "\u0001"
 _TAGGED = "\u0002"
 
-# Named entities decoded after tag removal; '&amp;' goes last so '&amp;lt;' stays '&lt;'.
-ENTITIES = [
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&#39;", "'"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&nbsp;", " "),
-    ("&copy;", "©"),
-    ("&middot;", "·"),
-    ("&amp;", "&"),
-]
+# Tags that stand inside words and sentences; all other tags part words.
+_INLINE_TAG = r"(?i)</?(?:a|abbr|b|big|cite|code|del|dfn|em|font|i|ins|kbd|mark|q|s|samp|small|span|strong|sub|sup|tt|u|var)\b[^>]*>"
+
+_REFERENCE = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+NAMED_CHARACTERS = {f"&{name};": chr(code) for name, code in name2codepoint.items()} | {"&apos;": "'", "&nbsp;": " "}
+_AMPERSAND = r"&(?:amp|#0*38|#[xX]0*26);"
 
 
 def strip_noise(html: Column) -> Column:
@@ -43,14 +40,28 @@ def strip_noise(html: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    for entity, char in ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return text
+    """Named and numeric character references as characters; unknown ones stay.
+
+    Ampersands go last, so that '&amp;lt;' becomes '&lt;'.
+    """
+    named = F.from_json(F.lit(json.dumps(NAMED_CHARACTERS)), "map<string,string>")
+
+    def character(reference: Column) -> Column:
+        hexadecimal = F.conv(F.regexp_extract(reference, "&#[xX]([0-9a-fA-F]+);", 1), 16, 10)
+        code = F.coalesce(hexadecimal.try_cast("int"), F.regexp_extract(reference, "&#([0-9]+);", 1).try_cast("int"))
+        sound = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        numeric = F.when(code == 0xA0, " ").when(sound, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        return F.coalesce(F.try_element_at(named, reference), numeric, reference)
+
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(_REFERENCE), F.lit(0)))
+    others = F.filter(found, lambda reference: ~reference.rlike(_AMPERSAND))
+    decoded = F.aggregate(others, text, lambda done, reference: F.replace(done, reference, character(reference)))
+    return F.when(text.contains("&"), F.regexp_replace(decoded, _AMPERSAND, "&")).otherwise(text)
 
 
 def clean_inline(fragment: Column) -> Column:
     """Inner tags removed, entities decoded, white space collapsed, trimmed."""
-    no_tags = F.regexp_replace(fragment, r"<[^>]*>", " ")
+    no_tags = F.regexp_replace(F.regexp_replace(fragment, _INLINE_TAG, ""), r"<[^>]*>", " ")
     return F.trim(F.regexp_replace(decode_entities(no_tags), r"\s+", " "))
 
 
