@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
+#: Each host's rows are joined with its verdict in so many parts, as one host may hold a third of all documents.
+HOST_PARTS = 64
+
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -91,6 +94,17 @@ def host_verdicts(documents: DataFrame, host: str, failed: str, most: float = 0.
     return rated.select(host, "n_documents", "n_failed", "failure_rate", (F.col("failure_rate") > most).alias("host_rejected"))
 
 
+def _rejected_hosts(documents: DataFrame, host: str, failed: str) -> DataFrame:
+    """Rejected hosts as ``_host``, once for every ``_part`` of their rows."""
+    rejected = host_verdicts(documents, host, failed).where("host_rejected")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("_part")
+    return rejected.select(F.col(host).alias("_host"), parts, "host_rejected")
+
+
+def _part(*keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(HOST_PARTS)).cast("int")
+
+
 def judge_documents(documents: DataFrame, keys: list[str], host: str = "source") -> DataFrame:
     """``keys`` of every document with its counts, ``base_failed`` and ``kept``.
 
@@ -103,9 +117,9 @@ def judge_documents(documents: DataFrame, keys: list[str], host: str = "source")
     counted = counted.select(*keys, "_host", "_counts.*")
     few, repeated = F.col("n_words") < 50, F.col("n_repeat_words") * 100 > F.col("n_words") * 50
     counted = materialize(counted.withColumn("base_failed", few | repeated), "text-counts")
-    verdicts = host_verdicts(counted, "_host", "base_failed").where("host_rejected").select("_host", "host_rejected")
-    judged = counted.join(verdicts, "_host", "left")
-    return judged.withColumn("kept", ~F.col("base_failed") & F.col("host_rejected").isNull()).drop("_host", "host_rejected")
+    rejected = _rejected_hosts(counted, "_host", "base_failed")
+    judged = counted.withColumn("_part", _part(*keys)).join(rejected, ["_host", "_part"], "left")
+    return judged.withColumn("kept", ~F.col("base_failed") & F.col("host_rejected").isNull()).drop("_host", "_part", "host_rejected")
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
@@ -113,5 +127,6 @@ def keep_good_documents(documents: DataFrame) -> DataFrame:
     counts = text_counts(F.col("text"))
     few, repeated = counts["n_words"] < 50, counts["n_repeat_words"] * 100 > counts["n_words"] * 50
     judged = materialize(documents.withColumn("_failed", few | repeated), "judged-documents")
-    rejected = host_verdicts(judged, "source", "_failed").where("host_rejected").select("source")
-    return judged.where(~F.col("_failed")).join(rejected, "source", "left_anti").select(*documents.columns)
+    rejected = _rejected_hosts(judged, "source", "_failed")
+    passed = judged.where(~F.col("_failed")).withColumns({"_host": F.col("source"), "_part": _part("doc_id")})
+    return passed.join(rejected, ["_host", "_part"], "left_anti").select(*documents.columns)
