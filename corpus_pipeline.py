@@ -30,8 +30,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut out of the texts what stands in more than one place."""
-    return repeated_text.drop_repeats(docs, 400)
+    """Cut out of the texts what stands in more than one place.
+
+    Passages of over fifty words have 200 bytes or more, but for runs of a very short word.
+    """
+    return repeated_text.drop_repeats(docs, 200)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

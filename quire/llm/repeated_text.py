@@ -1,7 +1,7 @@
 """Removal of long passages that stand more than once in a corpus, by prefix-free parsing.
 
 Every start of a ``length``-byte string picks a trigger: the place with the
-lowest rolling hash among the next SPAN starts. The same string picks the
+lowest rolling hash among the next starts, as many as ``reach`` tells. The same string picks the
 same trigger wherever it stands, and starts that follow each other mostly
 share one, so they form a phrase. This is the parse of prefix-free parsing
 with phrases of bounded length, and like there only distinct phrases are
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .textarrays import column_bytes, in_steps, mix
 
-#: Bytes under the rolling hash, and starts that choose among each other's triggers.
-ROLL, SPAN = 16, 256
+#: Bytes under the rolling hash.
+ROLL = 16
 
 #: Texts hashed at once: each byte takes about forty while its trigger is sought.
 STEP = 2 << 20
@@ -36,8 +36,16 @@ STEP = 2 << 20
 CELL = "doc_id long, at int, first int, last int, core long, whole long"
 
 
-def triggers(data: np.ndarray) -> np.ndarray:
-    """For each byte, the place of the lowest rolling hash among the next SPAN places (the first of equal ones)."""
+def reach(length: int) -> int:
+    """How many starts a trigger is chosen from: the largest power of two whose hashes all lie in ``length`` bytes.
+
+    So equal strings pick equal triggers, whatever stands around them.
+    """
+    return 1 << (length - ROLL + 1).bit_length() - 1
+
+
+def triggers(data: np.ndarray, among: int) -> np.ndarray:
+    """For each byte, the place of the lowest rolling hash among the next ``among`` places (the first of equal ones)."""
     rolled = data.astype(np.uint64) + np.uint64(1)
     for step in (1, 2, 4, 8):
         after = np.zeros_like(rolled)
@@ -45,7 +53,7 @@ def triggers(data: np.ndarray) -> np.ndarray:
         rolled = mix(rolled * np.uint64(0x9E3779B97F4A7C15) + after)
     lowest = (rolled & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(data), dtype=np.uint64)
     step = 1
-    while step < SPAN:
+    while step < among:
         np.minimum(lowest[:-step], lowest[step:], out=lowest[:-step])
         step *= 2
     return (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -56,7 +64,7 @@ def phrases(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     rows = np.flatnonzero(np.diff(offsets) >= length)
     if not len(rows):
         return (np.empty(0, np.int64),) * 4
-    found = triggers(data)
+    found = triggers(data, reach(length))
     parts = []
     for row in rows:
         begin, end = offsets[row], offsets[row + 1] - length + 1
@@ -98,7 +106,7 @@ def _parsed(length: int):
             view, ids, rows = memoryview(data), batch.column("doc_id").to_pylist(), []
             for row, first, last, trigger in zip(*(x.tolist() for x in phrases(data, offsets, length))):
                 begin = int(offsets[row])
-                core, whole = _keys(view, trigger, first, last, SPAN, length)
+                core, whole = _keys(view, trigger, first, last, reach(length), length)
                 rows.append((ids[row], trigger - begin, first - begin, last - begin, core, whole))
             yield _cells(rows, "doc_id at first last core whole")
 
@@ -166,9 +174,9 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     waiting = level.where("compared").groupBy("doc_id").agg(F.collect_list(F.struct("at", "first", "last")).alias("open"))
     fields = "doc_id long, at int, first int, last int, base long, text binary"
     rows = texts.join(waiting, "doc_id").mapInArrow(_contents(length), fields)
-    cell = SPAN
+    cell = reach(length)
     while cell > 1:
-        cell //= 4
+        cell = max(1, cell // 4)
         cells = rows.mapInArrow(_quarters(cell, length), CELL + ", base long, text binary")
         level = _counted(cells, "shared-cells")
         found.append(level.where("settled").select("doc_id", "first", "last"))

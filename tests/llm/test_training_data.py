@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quire.llm import host_quality, main_text, near_dedup, packing, prefix_bpe, repeated_text, shuffled_shards, token_records, toxicity, vector_dedup
 from quire.llm.textarrays import column_bytes
 from quire.llm.tokens import library_encoder
@@ -228,6 +229,17 @@ def test_cut_texts_hold_whole_characters(spark):
     assert all(out[i]["n_chars"] == len(out[i]["text"]) and out[i]["spans"] == rows[i - 1][3] for i in out)
 
 
+def test_pipeline_cuts_repeated_passages_of_just_over_fifty_words(spark):
+    # Made-up words, four letters each on average.
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choice("abdeiklmnorst") for _ in range(draw.randint(2, 6)))
+    shared = " ".join(word() for _ in range(51))
+    own = [" ".join(word() for _ in range(80)) for _ in range(6)]
+    rows = [(i, f"{own[2 * i]}\n{shared}\n{own[2 * i + 1]}", 0) for i in range(3)]
+    out = corpus_pipeline.repeats(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "").collect()
+    assert len(shared) < 300 and {r["doc_id"]: r["text"] for r in out} == {i: own[2 * i] + own[2 * i + 1] for i in range(3)}
+
+
 def test_filters_take_empty_tables(spark, documents):
     empty = documents.limit(0)
     assert host_quality.keep_good_documents(empty).count() == 0
