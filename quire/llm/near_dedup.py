@@ -95,11 +95,12 @@ def _digests(size: int):
     return digest
 
 
-def links_in_family(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def links_in_family(sets: list[np.ndarray], percent: int, across: int = 0) -> np.ndarray:
     """For each set, the lowest set reachable by links of at least ``percent`` similarity.
 
     Walks from set to set; each step counts the shingles that one set shares
     with all others at once, and the walk ends when all sets are reached.
+    With ``across``, only links between the first so many sets and the rest count.
     """
     sizes = np.array([len(s) for s in sets])
     flat = np.concatenate(sets)
@@ -112,6 +113,11 @@ def links_in_family(sets: list[np.ndarray], percent: int) -> np.ndarray:
     holders = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
     begin = np.cumsum(sizes) - sizes
     del flat, order, fresh
+    # Where the holders of each shingle stand that a set is compared with: for the first sets the rest, and the other way round.
+    sides = [(starts, counts)] * 2
+    if across:
+        early = np.add.reduceat(holders < across, starts, dtype=np.int64)
+        sides = [(starts, early), (starts + early, counts - early)]
     root = np.full(len(sets), -1)
     for first in range(len(sets)):
         if root[first] >= 0:
@@ -120,7 +126,8 @@ def links_in_family(sets: list[np.ndarray], percent: int) -> np.ndarray:
         while waiting and (root < 0).any():
             x = waiting.pop()
             own = numbers[begin[x] : begin[x] + sizes[x]]
-            shared = np.bincount(holders[spans(starts[own], counts[own])], minlength=len(sets))
+            at, held = sides[x < across]
+            shared = np.bincount(holders[spans(at[own], held[own])], minlength=len(sets))
             new = np.flatnonzero((root < 0) & (100 * shared >= percent * (sizes + sizes[x] - shared)))
             root[new] = first
             waiting.extend(new.tolist())
@@ -129,10 +136,11 @@ def links_in_family(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _check_families(percent: int):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for family in complete_groups(batches, ["family", "block"]):
+        for family in complete_groups(batches, ["family", "low", "high"]):
             ids = family.column("doc_id").to_numpy()
             sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in family.column("shingles")]
-            root = links_in_family(sets, percent)
+            blocks = family.column("block").to_numpy()
+            root = links_in_family(sets, percent, int(np.count_nonzero(blocks != blocks[-1])))
             yield pa.RecordBatch.from_pydict({"a": pa.array(ids), "b": pa.array(ids[root])})
 
     return check
@@ -147,6 +155,23 @@ def _sets_of(size: int):
     return sets_of
 
 
+def block_pairs(shingles: DataFrame, block: int) -> DataFrame:
+    """Deal the sets of large families to pairs of blocks, ``low`` and ``high``, in which they are compared.
+
+    ``tied`` sets are known to be linked with each other, so they only meet
+    the others; these meet all sets of their family. Each kind has blocks of
+    its own with about ``block`` shingles, and no pair holds more than two.
+    """
+    n = F.octet_length("shingles") / 8
+    count = lambda rows: F.ceil(F.coalesce(F.sum(F.when(rows, n)), F.lit(0)) / block).cast("int")
+    sizes = shingles.groupBy("family").agg(count(~F.col("tied")).alias("loose"), count(F.col("tied")).alias("fixed")).where("loose > 0")
+    dealt = shingles.join(F.broadcast(sizes), "family")
+    place = lambda blocks: F.pmod(F.xxhash64("doc_id"), F.greatest(blocks, F.lit(1))).cast("int")
+    dealt = dealt.withColumn("block", F.when(F.col("tied"), F.col("loose") + place(F.col("fixed"))).otherwise(place(F.col("loose"))))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, if(tied, loose, loose + fixed) - 1)")))
+    return dealt.select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "shingles")
+
+
 def linked_documents(documents: DataFrame, size: int = 3, percent: int = 85, block: int = BLOCK_SHINGLES) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
@@ -158,7 +183,8 @@ def linked_documents(documents: DataFrame, size: int = 3, percent: int = 85, blo
 
     A family too large for one block is cut into several. Each block also
     gets the family's first document; whatever a block doesn't tie to it
-    then visits all other blocks, so that no link is lost.
+    is then compared with the whole family, two blocks at a time, so that no
+    link is lost and a task's memory doesn't grow with the family.
     """
     digests = materialize(documents.select("doc_id", "text").mapInArrow(_digests(size), "doc_id long, n_shingles long, same binary, bands array<long>"), "sketches")
     sets = digests.where("same is not null and doc_id is not null").groupBy("same")
@@ -175,20 +201,20 @@ def linked_documents(documents: DataFrame, size: int = 3, percent: int = 85, blo
     every = F.explode(F.expr("sequence(0, blocks - 1)")).alias("block")
 
     def checked(rows: DataFrame) -> DataFrame:
-        dealt = rows.select("family", "block", "doc_id", "shingles").repartition("family", "block").sortWithinPartitions("family", "block", "doc_id")
+        dealt = rows.select("family", "low", "high", "block", "doc_id", "shingles").repartition("family", "low", "high")
+        dealt = dealt.sortWithinPartitions("family", "low", "high", "block", "doc_id")
         return dealt.mapInArrow(_check_families(percent), "a long, b long")
 
     at_home = shingles.where("doc_id <> family").withColumn("block", home)
     guides = shingles.where("doc_id = family").select("*", every)
-    links = materialize(checked(at_home.unionByName(guides)), "links")
+    first = at_home.unionByName(guides).withColumns({"low": F.col("block"), "high": F.col("block")})
+    links = materialize(checked(first), "links")
     if shingles.where("blocks > 1").isEmpty():
         roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     else:
         tied = components(links).select(F.col("node").alias("doc_id"), "root")
-        apart = shingles.where("blocks > 1").join(tied, "doc_id", "left").where("root is null or root <> family").drop("root")
-        wide = shingles.where("blocks > 1").withColumn("block", home)
-        visits = apart.select("*", every).where(F.col("block") != home)
-        roots = components(links.unionByName(checked(wide.unionByName(visits))))
+        wide = shingles.where("blocks > 1").join(tied, "doc_id", "left").withColumn("tied", F.coalesce(F.col("root") == F.col("family"), F.lit(False)))
+        roots = components(links.unionByName(checked(block_pairs(wide, block))))
     linked = sets.select("same", "node").join(roots, "node", "left").select("same", F.coalesce("root", "node").alias("root"))
     joined = digests.select("doc_id", "n_shingles", "same").join(linked, "same", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))

@@ -139,6 +139,28 @@ def test_near_duplicates_match_all_pairs(documents, texts):
         assert all(r["n_shingles"] == len(sets[r["doc_id"]]) for r in rows)
 
 
+def test_large_families_meet_two_blocks_at_a_time(spark):
+    # One family in which few sets are tied: 90 sets of 100 shingles, in blocks of about 1,000.
+    rows = [(i, 0, i % 9 == 0, bytes(800)) for i in range(90)]
+    shingles = spark.createDataFrame(rows, "doc_id long, family long, tied boolean, shingles binary").repartition(3)
+    groups: dict[tuple, dict[int, int]] = {}
+    for r in near_dedup.block_pairs(shingles, 1000).collect():
+        groups.setdefault((r["low"], r["high"]), {})[r["doc_id"]] = r["block"]
+    assert all(set(group.values()) <= set(pair) and len(group) < 45 for pair, group in groups.items())
+    met = {(a, b) for (low, high), group in groups.items() for a in group for b in group if low == high or group[a] != group[b]}
+    assert all((a, b) in met for a in range(90) for b in range(90) if a % 9 or b % 9)
+
+
+def test_links_across_two_blocks():
+    draw = np.random.default_rng(3)
+    base = draw.integers(0, 1 << 60, (4, 60), np.uint64)
+    sets = [np.unique(np.append(base[i % 4][: 60 - i % 3], np.uint64(i))) for i in range(24)]
+    root = near_dedup.links_in_family(sets, 85, 10)
+    assert root.tolist() == [i % 4 for i in range(24)]
+    alone = near_dedup.links_in_family([sets[0], sets[4], sets[1]], 85, 2)
+    assert alone.tolist() == [0, 1, 2]
+
+
 def test_repeats_match_every_window(documents, texts):
     seen: dict[bytes, int] = {}
     for _, text, *_ in texts:
