@@ -2,8 +2,9 @@
 
 Each block of a page gets its characters per tag, lowered where many of its
 characters are links. The block whose children's densities sum highest holds
-the main text; the lowest density on its way up to the body is the threshold
-at which other blocks still count as text. Parts that say themselves what
+the main text, and with it the whole article or main element around it; the
+lowest density on its way up to the body is the threshold at which other
+blocks still count as text. Parts that say themselves what
 they are (menus, adverts, comments, forms) are left out beforehand.
 """
 
@@ -160,6 +161,10 @@ def main_blocks(root: Block) -> list[Block]:
     threshold, up = best.density, best.parent
     while up:
         threshold, up = min(threshold, up.density), up.parent
+    # An article's title, lists and short sections belong to it, however thin they are.
+    up = best
+    while up:
+        best, up = up if up.tag in ("article", "main") else best, up.parent
     chosen: list[Block] = []
 
     waiting = [root]

@@ -221,6 +221,15 @@ def test_main_text_of_a_broken_page():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p></p><") .strip("<") == ""
 
 
+def test_main_text_keeps_all_sections_of_an_article():
+    title, long, short = "A title of thirty characters..", ["long " * 80] * 5, ["short " * 10] * 4
+    sections = "".join(f"<div>{''.join(f'<p>{p}</p>' for p in part)}</div>" for part in (long, short))
+    lines = [title, *(p.strip() for p in long + short)]
+    article = f"<article><h1>{title}</h1>{sections}</article>"
+    for page in (article, f"<main><div><h1>{title}</h1></div><article>{sections}</article></main>"):
+        assert main_text.main_text(f"<body><nav>menu</nav><div>{page}</div><p>thin</p></body>").split("\n") == lines
+
+
 def test_toxicity_learns_marked_words(spark):
     draw = random.Random(4)
     words = [f"w{i}" for i in range(300)]
