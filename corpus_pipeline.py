@@ -38,8 +38,8 @@ def repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Give every piece of every document its place in sequences of 2048 tokens."""
-    return packing.packed_documents(docs, vocabulary("word_bpe_49k.json"), 2048)
+    """Give every piece of every document, with its token ids, its place in sequences of 2048 tokens."""
+    return packing.packed_documents(docs, vocabulary("word_bpe_49k.json"), 2048, keep_ids=True)
 
 
 STAGES = [

@@ -165,6 +165,14 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 2048, ke
 
 
 def packed_documents(documents: DataFrame, vocabulary: str, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:
-    """Every piece of every document with the sequence that holds it and its offset there."""
-    pieces = materialize(token_pieces(documents, vocabulary, capacity, keep_ids), "token-pieces")
-    return pack(pieces, ["doc_id", "piece", "ids_crc32"], capacity)
+    """Every piece of every document with the sequence that holds it and its offset there.
+
+    With ``keep_ids`` also its token ids, which join the pieces only once these have their places.
+    """
+    pieces = token_pieces(documents, vocabulary, capacity, keep_ids)
+    order = ["doc_id", "piece", "ids_crc32"]
+    if not keep_ids:
+        return pack(materialize(pieces, "token-pieces"), order, capacity)
+    pieces = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-pieces")
+    placed = pack(pieces.drop("ids"), order, capacity)
+    return placed.join(pieces.select("_row", "ids"), "_row").drop("_row")

@@ -118,6 +118,19 @@ def test_packing_fills_sequences(spark):
     assert packing.pack(pieces.limit(0), ["id"], 100).count() == 0
 
 
+def test_pipeline_returns_the_ids_of_its_sequences(spark, documents, texts):
+    # One document twice: its rows share all that tells pieces apart.
+    rows = corpus_pipeline.pack(spark, documents.unionByName(documents.where("doc_id = 0")), "").collect()
+    encoder, held = library_encoder(vocabulary("word_bpe_49k.json")), {}
+    for r in rows:
+        assert len(r["ids"]) == r["length"] and zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"]
+        held.setdefault(r["doc_id"], []).append((r["piece"], r["ids"]))
+    for doc, text, *_ in texts:
+        whole = encoder.texts(*column_bytes(pa.array([text], pa.string())))[0].tolist()
+        ids = [i for _, piece in sorted(held[doc]) for i in piece]
+        assert len(ids) == (len(whole) + 1) * (1 + (doc == 0)) and ids[: len(whole)] == whole
+
+
 def test_near_duplicates_match_all_pairs(documents, texts):
     sets = {}
     for doc, text, *_ in texts:
