@@ -41,6 +41,8 @@ def reach(length: int) -> int:
 
     So equal strings pick equal triggers, whatever stands around them.
     """
+    if length < ROLL:
+        raise ValueError(f"repeated strings are found from {ROLL} bytes on, not {length}")
     return 1 << (length - ROLL + 1).bit_length() - 1
 
 
@@ -167,6 +169,7 @@ def _counted(cells: DataFrame, name: str) -> DataFrame:
 
 def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     """doc_id and ``spans``, ordered and apart, of the bytes that ``length``-byte strings standing elsewhere too cover."""
+    cell = reach(length)
     texts = documents.select("doc_id", "text")
     parsed = materialize(texts.mapInArrow(_parsed(length), CELL), "phrases")
     level = _counted(parsed, "shared-phrases")
@@ -174,7 +177,6 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     waiting = level.where("compared").groupBy("doc_id").agg(F.collect_list(F.struct("at", "first", "last")).alias("open"))
     fields = "doc_id long, at int, first int, last int, base long, text binary"
     rows = texts.join(waiting, "doc_id").mapInArrow(_contents(length), fields)
-    cell = reach(length)
     while cell > 1:
         cell = max(1, cell // 4)
         cells = rows.mapInArrow(_quarters(cell, length), CELL + ", base long, text binary")

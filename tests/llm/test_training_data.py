@@ -174,24 +174,30 @@ def test_links_across_two_blocks():
     assert alone.tolist() == [0, 1, 2]
 
 
-def test_repeats_match_every_window(documents, texts):
+@pytest.mark.parametrize("length", [400, 100])
+def test_repeats_match_every_window(documents, texts, length):
     seen: dict[bytes, int] = {}
     for _, text, *_ in texts:
         raw = (text or "").encode()
-        for i in range(len(raw) - 399):
-            seen[raw[i : i + 400]] = seen.get(raw[i : i + 400], 0) + 1
-    rows = {r["doc_id"]: r for r in repeated_text.repeat_report(documents).collect()}
+        for i in range(len(raw) - length + 1):
+            seen[raw[i : i + length]] = seen.get(raw[i : i + length], 0) + 1
+    rows = {r["doc_id"]: r for r in repeated_text.repeat_report(documents, length).collect()}
     for doc, text, *_ in texts:
         raw = (text or "").encode()
         gone = np.zeros(len(raw), bool)
-        for i in range(len(raw) - 399):
-            if seen[raw[i : i + 400]] > 1:
-                gone[i : i + 400] = True
+        for i in range(len(raw) - length + 1):
+            if seen[raw[i : i + length]] > 1:
+                gone[i : i + length] = True
         kept = bytes(b for b, g in zip(raw, gone) if not g)
         assert (rows[doc]["n_bytes"], rows[doc]["n_removed"]) == (len(raw), int(gone.sum()))
         assert rows[doc]["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
+def test_too_short_repeats_are_refused(documents):
+    with pytest.raises(ValueError):
+        repeated_text.repeated_spans(documents, 15)
+
+
 def test_prefix_encoding_matches_merging(spark, documents, texts):
     import base64
 
