@@ -1,11 +1,13 @@
 """Removal of long passages that stand more than once in a corpus, by prefix-free parsing.
 
 Every start of a ``length``-byte string picks a trigger: the place with the
-lowest rolling hash among the next starts, as many as ``reach`` tells. The same string picks the
-same trigger wherever it stands, and starts that follow each other mostly
-share one, so they form a phrase. This is the parse of prefix-free parsing
+lowest rolling hash among the next starts, as many as ``reach`` tells. The
+same string picks the same trigger wherever it stands, and starts that follow
+each other mostly share one, so they form a phrase. This is the parse of prefix-free parsing
 with phrases of bounded length, and like there only distinct phrases are
-compared: phrases are ordered by the text around their trigger, equal ones
+compared. But no suffix arrays are built and nothing is ordered: whether a
+string stands elsewhere too doesn't depend on its place in an order, so
+phrases are grouped by hashes of the text around their trigger. Equal ones
 settle all their starts at once, and a phrase whose surroundings stand
 nowhere else drops out. What remains, phrases that differ somewhere near, is
 cut into quarters and compared again down to single starts.
