@@ -5,9 +5,24 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import host_quality, main_text, near_dedup, packing, prefix_bpe, repeated_text, shuffled_shards, token_records, toxicity, vector_dedup
+from . import (
+    centroid_clusters,
+    content_fingerprint,
+    host_quality,
+    main_text,
+    merkle_manifest,
+    near_dedup,
+    packing,
+    prefix_bpe,
+    repeated_text,
+    shuffled_shards,
+    token_records,
+    toxicity,
+    vector_dedup,
+)
 
 
 def vocabulary(name: str) -> str:
@@ -64,3 +79,19 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of vectors of one label with a cosine of at least 0.98."""
     return vector_dedup.linked_vectors(read_table(spark, root, "embeddings"), 0.98)
+
+
+def verify_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against texts of which about a third were put into lower case."""
+    found = merkle_manifest.lower_case_some(F.col("text"))
+    return merkle_manifest.verified_documents(read_table(spark, root, "documents"), found)
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents, each compared with an edited text and with the next document."""
+    return content_fingerprint.compared_documents(read_table(spark, root, "documents"))
+
+
+def cluster_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Forty clusters of all sound 64-component vectors after five rounds."""
+    return centroid_clusters.clustered_vectors(read_table(spark, root, "embeddings"))
