@@ -25,18 +25,19 @@ FANOUT_BITS = 3
 #: A block is what lies below a node of this level. Each block has its own copy of the few nodes above it, so no join brings more than its 4096 leaves together.
 BLOCK_LEVEL = 4
 
+#: A row climbs for the leaves under one parent, which share all further siblings.
 CLIMB = """
-WITH RECURSIVE climb(leaf_number, folded, siblings, tree, block, level, parent, place) AS (
-    SELECT leaf_number, found, X'', tree, block, 1, parent, place FROM {leaves}
+WITH RECURSIVE climb(run, folded, siblings, tree, block, level, parent, place) AS (
+    SELECT run, folded, X'', tree, block, level, parent, place FROM {runs}
     UNION ALL
     SELECT
-        c.leaf_number,
-        unhex(sha2(lower(hex(concat(substring(n.children, 1, 32 * c.place), c.folded, substring(n.children, 32 * c.place + 33)))), 256)),
+        c.run,
+        transform(c.folded, f -> unhex(sha2(lower(hex(concat(substring(n.children, 1, 32 * c.place), f, substring(n.children, 32 * c.place + 33)))), 256))),
         concat(c.siblings, substring(n.children, 1, 32 * c.place), substring(n.children, 32 * c.place + 33)),
         c.tree, c.block, c.level + 1, n.parent, n.place
     FROM climb c JOIN {nodes} n ON n.tree = c.tree AND n.block = c.block AND n.level = c.level AND n.node = c.parent
 )
-SELECT leaf_number, folded, sha2(lower(hex(siblings)), 256) AS proof_sha256 FROM climb WHERE parent IS NULL
+SELECT run, folded, siblings FROM climb WHERE parent IS NULL
 """
 
 
@@ -86,17 +87,26 @@ def _up(node: str | Column) -> list[Column]:
     return [F.shiftright(node, FANOUT_BITS).alias("parent"), F.col(node).bitwiseAND((1 << FANOUT_BITS) - 1).cast("int").alias("place")]
 
 
-def _climb(spark: SparkSession, leaves: DataFrame, nodes: DataFrame) -> DataFrame:
+def _climb(spark: SparkSession, runs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Run the recursive query to its end, for any number of rows."""
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")
     try:
-        return materialize(spark.sql(CLIMB, leaves=leaves, nodes=nodes), "climbed-leaves")
+        return materialize(spark.sql(CLIMB, runs=runs, nodes=nodes), "climbed-runs")
     finally:
         spark.conf.set(limit, before)
 
 
+def _without(children: Column, place: Column) -> tuple[Column, Column]:
+    """The digests before and after a place among concatenated ones."""
+    return F.substring(children, F.lit(1), place * 32), F.substring(children, place * 32 + 33, F.octet_length(children))
+
+
+def _parent_digest(*digests: Column) -> Column:
+    return F.unhex(F.sha2(F.lower(F.hex(F.concat(*digests))).cast("binary"), 256))
+
+
 def verified_documents(documents: DataFrame, found_text: Column) -> DataFrame:
     """doc_id, leaf, subroot, root, proof_sha256, folded_root and verified of every document.
 
@@ -124,7 +134,7 @@ def verified_documents(documents: DataFrame, found_text: Column) -> DataFrame:
     subroots = materialize(subroots.withColumnRenamed("digest", "subroot").join(trees.select("tree", "width"), "tree").crossJoin(F.broadcast(root)), "subroots")
 
     # The place of a language's root in the upper tree, and of every other node in its own.
-    own = nodes.join(subroots.select("tree", "height", "rank", "upper_height"), "tree")
+    own = nodes.where("level > 1").join(subroots.select("tree", "height", "rank", "upper_height"), "tree")
     is_top, ends = F.col("level") == F.col("height"), F.col("upper_height") == 0
     number = F.when(~is_top, F.col("node")).when(~ends, F.col("rank"))
     own = own.withColumn("number", number).select("tree", "level", "node", "children", *_up("number"))
@@ -141,12 +151,28 @@ def verified_documents(documents: DataFrame, found_text: Column) -> DataFrame:
     over_tree = over_tree.withColumn("level", F.col("level") + F.col("height")).withColumn("tree", F.col("below")).drop("below", "height")
     linked = materialize(in_block.unionByName(over_block).unionByName(over_tree), "linked-nodes")
 
-    places = leaves.join(subroots.select("tree", "rank", "upper_height", "subroot", "root"), "tree")
-    number = F.when(F.col("width") > 1, F.col("node")).when(F.col("upper_height") > 0, F.col("rank"))
-    start = places.withColumn("number", number).select("leaf_number", "found", "tree", F.shiftright("node", FANOUT_BITS * BLOCK_LEVEL).alias("block"), *_up("number"))
-    climbed = _climb(spark, start, linked)
-    as_hex = lambda c: F.lower(F.hex(c)).alias(c)
-    return places.join(climbed, "leaf_number").select(
-        "doc_id", F.lower(F.hex("digest")).alias("leaf"), as_hex("subroot"), as_hex("root"), "proof_sha256",
-        F.lower(F.hex("folded")).alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"),
+    # Leaves under one parent, with that parent's place; a language's only leaf is a run of its own.
+    member = F.struct("node", "doc_id", "digest", "found")
+    runs = leaves.groupBy("tree", F.shiftright("node", FANOUT_BITS).alias("node")).agg(F.array_sort(F.collect_list(member)).alias("members"))
+    runs = runs.join(subroots.select("tree", "height", "rank", "upper_height", "subroot", "root"), "tree")
+    level = F.least("height", F.lit(1))
+    number = F.when(F.col("height") > level, F.col("node")).when(~ends, F.col("rank"))
+    children = F.unhex(F.array_join(F.transform("members", lambda m: F.hex(m["digest"])), ""))
+    runs = runs.withColumns({"run": F.col("tree") + F.shiftleft("node", FANOUT_BITS), "level": level + 1, "number": number, "children": children})
+    runs = materialize(runs.select("*", *_up("number")), "leaf-runs")
+
+    def folded(member: Column, place: Column) -> Column:
+        before, after = _without(F.col("children"), place)
+        return F.when(F.col("height") == 0, member["found"]).otherwise(_parent_digest(before, member["found"], after))
+
+    block = F.shiftright("node", FANOUT_BITS * (BLOCK_LEVEL - 1)).alias("block")
+    climbed = _climb(spark, runs.select("run", F.transform("members", folded).alias("folded"), "tree", block, "level", "parent", "place"), linked)
+    found = runs.select("run", "children", "members", "subroot", "root").join(climbed, "run")
+    found = found.select("*", F.posexplode(F.arrays_zip("members", "folded")).alias("at", "own"))
+    before, after = _without(F.col("children"), F.col("at"))
+    return found.select(
+        F.col("own.members.doc_id").alias("doc_id"), F.lower(F.hex("own.members.digest")).alias("leaf"),
+        F.lower(F.hex("subroot")).alias("subroot"), F.lower(F.hex("root")).alias("root"),
+        F.sha2(F.lower(F.hex(F.concat(before, after, "siblings"))).cast("binary"), 256).alias("proof_sha256"),
+        F.lower(F.hex("own.folded")).alias("folded_root"), (F.col("own.folded") == F.col("root")).alias("verified"),
     )
