@@ -177,11 +177,13 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     level = _counted(parsed, "shared-phrases")
     found = [level.where("settled").select("doc_id", "first", "last")]
     waiting = level.where("compared").groupBy("doc_id").agg(F.collect_list(F.struct("at", "first", "last")).alias("open"))
-    fields = "doc_id long, at int, first int, last int, base long, text binary"
-    rows = texts.join(waiting, "doc_id").mapInArrow(_contents(length), fields)
+    rows, contents = texts.join(waiting, "doc_id"), _contents(length)
     while cell > 1:
         cell = max(1, cell // 4)
-        cells = rows.mapInArrow(_quarters(cell, length), CELL + ", base long, text binary")
+        quarters = _quarters(cell, length)
+        # The first cells are cut in the same Python worker that takes out the contents of their phrases.
+        split = quarters if contents is None else (lambda batches, cut=contents, split=quarters: split(cut(batches)))
+        cells, contents = rows.mapInArrow(split, CELL + ", base long, text binary"), None
         level = _counted(cells, "shared-cells")
         found.append(level.where("settled").select("doc_id", "first", "last"))
         rows = materialize(level.where("compared").select("doc_id", "at", "first", "last", "base", "text"), "open-cells")

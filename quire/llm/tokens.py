@@ -19,8 +19,9 @@ from tokenizers import Tokenizer
 
 from .textarrays import binary_array, spans
 
-#: A task forgets its pieces beyond this number and starts anew, so that its memory has a bound.
-REMEMBERED = 600_000
+#: Bytes of pieces and their ids that a worker remembers, about, each piece with PIECE_COST besides its own bytes.
+#: Beyond, it forgets the pieces that it met in one step only, and then the rarest.
+REMEMBERED, PIECE_COST = 64 << 20, 130
 
 #: End-of-document id that follows every document's ids.
 END_ID = 0
@@ -68,15 +69,25 @@ class PieceEncoder:
     def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], size: int, remembered: int = REMEMBERED) -> None:
         self.encode, self.remembered = encode, remembered
         self.width = "<u2" if size <= 1 << 16 else "<u4"
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.steps, self.costs = np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def forget(self) -> None:
+        """Keep what was met in several steps, at most half of what may be remembered."""
+        often = np.flatnonzero(self.steps > 1)
+        often = often[np.argsort(-self.steps[often], kind="stable")]
+        often = np.sort(often[np.cumsum(self.costs[often]) <= self.remembered // 2])
+        names = list(self.known)
+        self.known = {names[k]: i for i, k in enumerate(often.tolist())}
+        lengths = np.diff(self.starts)[often]
+        self.ids = self.ids[spans(self.starts[often], lengths)]
+        self.starts = np.concatenate(([0], np.cumsum(lengths)))
+        self.steps, self.costs = np.ones(len(often), np.int32), self.costs[often]
 
     def learn(self, pieces: list[bytes]) -> np.ndarray:
         """The place of each piece in what is known, after encoding those that are new."""
-        if len(self.known) > self.remembered:
+        if self.costs.sum() > self.remembered:
             self.forget()
         if new := [p for p in pieces if p not in self.known]:
             found = self.encode(new)
@@ -85,7 +96,12 @@ class PieceEncoder:
             flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
             self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
             self.ids = np.concatenate((self.ids, flat))
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+            self.steps = np.concatenate((self.steps, np.zeros(len(new), np.int32)))
+            costs = np.fromiter(map(len, new), np.int64, len(new)) + 4 * lengths + PIECE_COST
+            self.costs = np.concatenate((self.costs, costs))
+        at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        self.steps[at] += 1
+        return at
 
     def texts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and the number of ids before each text (one more than texts)."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from quire.llm import host_quality, main_text, near_dedup, packing, prefix_bpe, repeated_text, shuffled_shards, token_records, toxicity, vector_dedup
 from quire.llm.textarrays import column_bytes
-from quire.llm.tokens import library_encoder
+from quire.llm.tokens import PieceEncoder, library_encoder
 
 DOCS = "doc_id long, text string, source string, score string"
 
@@ -296,3 +296,12 @@ def test_filters_take_empty_tables(spark, documents):
     assert near_dedup.keep_one_of_each(empty).count() == 0
     assert repeated_text.drop_repeats(empty).count() == 0
     assert packing.packed_documents(empty, vocabulary("word_bpe_49k.json")).count() == 0
+
+
+def test_encoder_with_little_memory_encodes_alike(texts):
+    usual = library_encoder(vocabulary("word_bpe_49k.json"))
+    small = PieceEncoder(usual.encode, 49_408, remembered=20_000)
+    for _, text, *_ in texts * 3:
+        column = column_bytes(pa.array([text], pa.string()))
+        assert small.texts(*column)[0].tolist() == usual.texts(*column)[0].tolist()
+        assert len(small.known) < 1_000
