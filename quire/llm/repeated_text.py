@@ -243,10 +243,13 @@ def without_repeats(documents: DataFrame, keep: list[str], length: int = 400, as
 
 
 def repeat_report(documents: DataFrame, length: int = 400) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans and kept_sha256 of every document."""
+    """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the remaining text of every document.
+
+    In that text, U+FFFD stands for a character of which a cut left only some bytes.
+    """
     cut = without_repeats(documents, ["doc_id"], length)
     size = (F.octet_length("_kept") + F.col("n_removed")).cast("long")
-    return cut.select("doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("_kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("_kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("_kept").cast("string")).alias("text"))
 
 
 def drop_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
