@@ -121,8 +121,10 @@ def fit_weights(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("toxic") == 1, FITTED / counts[1]).otherwise(FITTED / counts[0])
     drawn = usable.where(part < share)
-    rows = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(F.col("toxic").cast("int").alias("toxic"), "text")
-    model = rows.repartition(1).mapInArrow(_fit, "feature long, weight double").toPandas()
+    rows = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
+    # In a fixed order, so that the weights don't depend on how the rows were dealt out.
+    ordered = rows.repartition(1).sortWithinPartitions("doc_id", "toxic", "text")
+    model = ordered.select("toxic", "text").mapInArrow(_fit, "feature long, weight double").toPandas()
     weights[model["feature"].to_numpy()] = model["weight"].to_numpy()
     return weights
 

@@ -305,3 +305,14 @@ def test_encoder_with_little_memory_encodes_alike(texts):
         column = column_bytes(pa.array([text], pa.string()))
         assert small.texts(*column)[0].tolist() == usual.texts(*column)[0].tolist()
         assert len(small.known) < 1_000
+
+
+def test_toxicity_does_not_depend_on_the_order_of_rows(spark):
+    """Made-up texts: words of one kind stand for toxic ones."""
+    draw = random.Random(2)
+    rows = [(i, " ".join(draw.choice("red blue green grey".split()) + ("x" if i % 5 == 0 and draw.random() < 0.5 else "") for _ in range(12))) for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    once = toxicity.toxicity_scores(documents.repartition(2), labels)
+    again = toxicity.toxicity_scores(documents.orderBy("text").repartition(5), labels.repartition(3))
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, again.collect()))
