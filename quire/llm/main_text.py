@@ -5,7 +5,8 @@ characters are links. The block whose children's densities sum highest holds
 the main text, and with it the whole article or main element around it; the
 lowest density on its way up to the body is the threshold at which other
 blocks still count as text. Parts that say themselves what
-they are (menus, adverts, comments, forms) are left out beforehand.
+they are (menus, adverts, comments, forms) are left out beforehand, but for
+one that holds most of the page: a form or a labelled wrapper around it all.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +29,9 @@ RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 #: Elements that never hold main text. A header inside an article may hold its title.
-DROPPED = {"nav", "footer", "aside", "form", "button", "select", "option", "svg", "canvas", "object", "dialog", "menu", "head"}
+DROPPED = {"nav", "footer", "aside", "button", "select", "option", "svg", "canvas", "object", "dialog", "menu"}
+#: What a menu, a footer or the like may hold. If its end tag is missing, it ends at the first other element.
+SMALL = set("ul ol li dl dt dd menu button img svg input select option label form br hr".split())
 #: Words in a class, an id or a role that name a part other than the main text.
 LABELS = set(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
@@ -38,100 +43,140 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 
 
 class Block:
-    """A block element: its own text and inner blocks in page order, with its counts."""
+    """A block element: its own text and inner blocks in page order, with its counts. ``other`` tells why it isn't main text."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "links", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "other", "chars", "links", "tags", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Block | None) -> None:
-        self.tag, self.parent, self.parts = tag, parent, []
+    def __init__(self, tag: str, parent: Block | None, other: str = "") -> None:
+        self.tag, self.parent, self.parts, self.other = tag, parent, [], other
         self.chars = self.links = self.link_tags = 0
         self.tags = 1
         self.density = self.total = 0.0
 
 
-def is_other(tag: str, attributes: str, inside: bool) -> bool:
-    """Whether an element holds something other than main text; ``inside``: it lies in an article."""
+def is_other(tag: str, attributes: str, inside: bool) -> str:
+    """Why an element holds something other than main text: its ``kind`` or a ``label``; ``inside``: it lies in an article."""
     if tag in DROPPED or tag == "header" and not inside:
-        return True
+        return "kind"
     for name, *values in ATTRIBUTE.findall(attributes):
         value = "".join(values).lower()
         name = name.lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
+            return "kind"
         if name in ("class", "id", "role") and tag not in ("body", "html", "article", "main") and LABELS & set(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+            return "label"
+    return "label" if tag == "form" else ""
+
+
+class Parser:
+    """Builds the blocks of a page in one pass. Any markup is accepted; each tag is opened and closed once."""
+
+    def __init__(self) -> None:
+        self.root = self.block = Block("body", None)
+        self.open: list[tuple[str, Block]] = []
+        #: Places in ``open`` of elements that are not inline, and of those that end at the first element they can't hold.
+        self.solid: list[int] = []
+        self.loose: list[int] = []
+        self.count: Counter[str] = Counter()
+
+    def close(self, place: int) -> None:
+        """Close the element at this place in ``open`` and all inside it."""
+        while len(self.open) > place:
+            tag, self.block = self.open.pop()
+            self.count[tag] -= 1
+        for places in (self.solid, self.loose):
+            while places and places[-1] >= place:
+                places.pop()
+
+    def end(self, tag: str) -> None:
+        if self.count[tag]:
+            place = len(self.open) - 1
+            while self.open[place][0] != tag:
+                place -= 1
+            self.close(place)
+
+    def text(self, run: str) -> None:
+        if run:
+            run = html.unescape(run)
+            self.block.parts.append(run)
+            linked = self.count["a"] > 0
+            size = len(run) - sum(map(str.isspace, run)) if linked else len(run)
+            self.block.chars += size
+            self.block.links += size * linked
+
+    def start(self, tag: str, attributes: str, ended: bool) -> None:
+        """Open an element; ``ended``: its end tag follows somewhere."""
+        if self.loose and tag not in INLINE and tag not in SMALL:
+            self.close(self.loose[0])
+        if tag not in INLINE:
+            ends = CLOSES.get(tag, set()) | {"p"}
+            while self.solid and self.open[self.solid[-1]][0] in ends:
+                self.close(self.solid[-1])
+        other = is_other(tag, attributes, self.count["article"] + self.count["main"] > 0)
+        self.block.link_tags += tag == "a"
+        self.open.append((tag, self.block))
+        self.count[tag] += 1
+        if tag not in INLINE:
+            self.solid.append(len(self.open) - 1)
+        if other and not ended:
+            self.loose.append(len(self.open) - 1)
+        if other or tag not in INLINE:
+            inner = Block(tag, self.block, other)
+            self.block.parts.append(inner)
+            self.block = inner
 
 
 def parse(page: str) -> Block:
-    """The blocks of a page, without parts that are not main text. Any markup is accepted."""
-    root = block = Block("body", None)
-    open_tags: list[tuple[str, Block]] = []
-    skipped = links = articles = 0
-    skip_tag, at = "", 0
-
-    def text(run: str) -> None:
-        if run and not skipped:
-            run = html.unescape(run)
-            if block.parts and isinstance(block.parts[-1], str):
-                block.parts[-1] += run
-            else:
-                block.parts.append(run)
-            size = len(run) - sum(map(str.isspace, run)) if links else len(run)
-            block.chars += size
-            block.links += size * bool(links)
-
+    """The blocks of a page, without parts that are not main text."""
+    parser, at = Parser(), 0
+    last_end = {tag.lower(): place for place, tag in ((m.start(), m.group(1)) for m in re.finditer(r"</([a-zA-Z][^\s/>]*)", page))}
     while found := MARKUP.search(page, at):
-        text(page[at : found.start()])
+        parser.text(page[at : found.start()])
         at = found.end()
         closing, tag, attributes = found.group(1), (found.group(2) or "").lower(), found.group(3) or ""
         if not tag:
             continue
-        if not closing and tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-            continue
-        if skipped:
-            skipped += (tag == skip_tag) * (-1 if closing else tag not in VOID)
-            continue
-        if tag in VOID:
-            text(" " * (tag == "br"))
-            if tag == "hr":
-                block.parts.append(Block("hr", block))
-            continue
         if closing:
-            names = [name for name, _ in open_tags]
-            if tag in names:
-                k = len(names) - 1 - names[::-1].index(tag)
-                block = open_tags[k][1]
-                links -= names[k:].count("a")
-                articles -= names[k:].count("article") + names[k:].count("main")
-                del open_tags[k:]
-            continue
-        if is_other(tag, attributes, articles > 0):
-            skipped, skip_tag = 1, tag
-            block.parts.append(Block("gap", block))
-            continue
-        if tag in INLINE:
-            open_tags.append((tag, block))
-            links += tag == "a"
-            block.link_tags += tag == "a"
-            continue
-        ends = CLOSES.get(tag, set()) | {"p"}
-        for k in range(len(open_tags) - 1, -1, -1):
-            name = open_tags[k][0]
-            if name in ends:
-                block = open_tags[k][1]
-                links -= sum(n == "a" for n, _ in open_tags[k:])
-                del open_tags[k:]
-            elif name not in INLINE:
-                break
-        articles += tag in ("article", "main")
-        open_tags.append((tag, block))
-        inner = Block(tag, block)
-        block.parts.append(inner)
-        block = inner
-    text(page[at:])
+            parser.end(tag)
+        elif tag in RAW:
+            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at) if last_end.get(tag, -1) >= at else None
+            at = end.end() if end else len(page)
+        elif tag == "br":
+            parser.text(" ")
+        elif tag == "hr":
+            parser.block.parts.append(Block("hr", parser.block))
+        elif tag not in VOID:
+            parser.start(tag, attributes, last_end.get(tag, -1) >= at)
+    parser.text(page[at:])
+    return without_others(parser.root)
+
+
+def without_others(root: Block) -> Block:
+    """Empty the blocks that are not main text, and join the runs of text in the others.
+
+    A form or a labelled element around most of the page's text is a wrapper
+    and stays, if it holds the title or the article; a form needs neither.
+    """
+    order = [root]
+    for block in order:
+        if block.other != "kind":
+            order.extend(p for p in block.parts if isinstance(p, Block))
+    held = {id(b): [b.chars * (b.other != "kind"), b.tag in ("h1", "main") or b.tag == "article" and not b.other] for b in order}
+    for block in reversed(order[1:]):
+        if block.other != "kind":
+            chars, titled = held[id(block)]
+            above = held[id(block.parent)]
+            above[0] += chars
+            above[1] |= titled
+    gone = set()
+    for block in order:
+        chars, titled = held[id(block)]
+        wraps = block.other == "label" and 2 * chars > held[id(root)][0] and (titled or block.tag == "form")
+        if block.parent and id(block.parent) in gone or block.other and not wraps:
+            gone.add(id(block))
+            block.parts, block.chars, block.links, block.link_tags = [], 0, 0, 0
+        runs = groupby(block.parts, lambda p: isinstance(p, str))
+        block.parts = [part for is_text, parts in runs for part in (["".join(parts)] if is_text else parts)]
     return root
 
 
