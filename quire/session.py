@@ -62,6 +62,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}"
 
 
+#: Folders that this process wrote with ``materialize``; only these may be discarded.
+_written: set[str] = set()
+
+
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Compute ``df`` once into a Parquet table under the session's checkpoint folder and read it back.
 
@@ -75,4 +79,19 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    _written.add(path)
     return spark.read.parquet(path)
+
+
+def discard(table: DataFrame) -> None:
+    """Delete what ``materialize`` wrote for ``table``, once everything derived from it has been written too.
+
+    Results that still read the table would fail, also when a lost executor
+    makes Spark compute them again. Tables from elsewhere are left alone.
+    """
+    spark = table.sparkSession
+    folders = {file.rsplit("/", 1)[0].split(":", 1)[-1].lstrip("/") for file in table.inputFiles()}
+    for path in [p for p in _written if p.split(":", 1)[-1].lstrip("/") in folders]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _written.discard(path)
