@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,8 +63,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}"
 
 
-#: Folders that this process wrote with ``materialize``; only these may be discarded.
-_written: set[str] = set()
+#: The folder of each table that ``materialize`` wrote; only these may be discarded.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
@@ -79,19 +80,19 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    _written.add(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _written[table] = path
+    return table
 
 
 def discard(table: DataFrame) -> None:
     """Delete what ``materialize`` wrote for ``table``, once everything derived from it has been written too.
 
     Results that still read the table would fail, also when a lost executor
-    makes Spark compute them again. Tables from elsewhere are left alone.
+    makes Spark compute them again. Tables from elsewhere, and those that a
+    written table was derived from, are left alone.
     """
-    spark = table.sparkSession
-    folders = {file.rsplit("/", 1)[0].split(":", 1)[-1].lstrip("/") for file in table.inputFiles()}
-    for path in [p for p in _written if p.split(":", 1)[-1].lstrip("/") in folders]:
+    if path := _written.pop(table, None):
+        spark = table.sparkSession
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-        _written.discard(path)

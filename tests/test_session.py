@@ -15,5 +15,6 @@ def test_discard_deletes_only_written_tables(spark, tmp_path):
     paths = [folder(kept), folder(gone)]
     discard(gone)
     discard(spark.read.parquet(other))
+    discard(kept.where("id > 1"))
     assert [os.path.exists(p) for p in paths] == [True, False] and os.path.exists(other)
     assert kept.count() == 5
