@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import discard, materialize
 from .textarrays import column_bytes, in_steps, mix
 
 #: Bytes under the rolling hash.
@@ -175,6 +175,7 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     texts = documents.select("doc_id", "text")
     parsed = materialize(texts.mapInArrow(_parsed(length), CELL), "phrases")
     level = _counted(parsed, "shared-phrases")
+    discard(parsed)
     found = [level.where("settled").select("doc_id", "first", "last")]
     waiting = level.where("compared").groupBy("doc_id").agg(F.collect_list(F.struct("at", "first", "last")).alias("open"))
     rows, contents = texts.join(waiting, "doc_id"), _contents(length)
@@ -185,6 +186,7 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
         split = quarters if contents is None else (lambda batches, cut=contents, split=quarters: split(cut(batches)))
         cells, contents = rows.mapInArrow(split, CELL + ", base long, text binary"), None
         level = _counted(cells, "shared-cells")
+        discard(rows)
         found.append(level.where("settled").select("doc_id", "first", "last"))
         rows = materialize(level.where("compared").select("doc_id", "at", "first", "last", "base", "text"), "open-cells")
     every = found[0]
