@@ -52,3 +52,15 @@ def literal_pattern(literal: str, case_sensitive: bool) -> str:
         raise ValueError("the search text must not be empty")
     body = "".join(ch if ch.isalnum() else "\\x{%x}" % ord(ch) for ch in literal)
     return body if case_sensitive else "(?iu)" + body
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is a JSON object that parses to its end. Repeated keys are allowed; the last one counts."""
+    bad = "_unparsed"
+    parsed = F.from_json(text, f"{bad} string", {"columnNameOfCorruptRecord": bad})
+    return F.coalesce(parsed.isNotNull() & parsed[bad].isNull(), F.lit(False))
+
+
+def variant_string(value: Column) -> Column:
+    """The text of a variant that holds a string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))

@@ -348,11 +348,12 @@ OCR_LINE_HEIGHT = 14.0
 PREFERRED_RUNS = ("run-b", "run-a")
 
 
-def ocr_page_text(words: DataFrame) -> DataFrame:
-    """Page text rebuilt from word boxes: lines by floor(y / 14), words by x then text.
+def chosen_words(words: DataFrame, boxes: list[str] | None = None) -> DataFrame:
+    """file_id, page_index and ``_c``, each page's words in reading order: by floor(y / 14), then x, then text.
 
     Where several engine runs cover a page the preferred run (run-b before
-    run-a) is used alone. Empty or white-space words are dropped.
+    run-a) is used alone. Empty or white-space words are dropped. ``boxes``
+    names further columns to keep with each word.
     """
     rank = F.array_position(F.array(*[F.lit(r) for r in PREFERRED_RUNS]), F.col("engine_run"))
     cleaned = words.withColumn("word", F.regexp_replace("word", r"(?U)^\s+|\s+$", "")).filter(F.col("word") != "")
@@ -362,26 +363,31 @@ def ocr_page_text(words: DataFrame) -> DataFrame:
         F.col("x").alias("x"),
         F.col("word").alias("word"),
         F.col("confidence").alias("confidence"),
+        *[c for c in boxes or [] if c != "x"],
     )
     grouped = cleaned.groupBy("file_id", "page_index").agg(F.collect_list(entry).alias("w"))
     best = F.array_min(F.transform("w", lambda e: e["rank"]))
-    staged = grouped.select("file_id", "page_index", F.array_sort(F.filter("w", lambda e: e["rank"] == best)).alias("_c"))
-    return _ocr_finish(staged)
+    return grouped.select("file_id", "page_index", F.array_sort(F.filter("w", lambda e: e["rank"] == best)).alias("_c"))
 
 
-def _ocr_finish(staged: DataFrame) -> DataFrame:
-    chosen = F.col("_c")
+def words_text(chosen: Column) -> Column:
+    """The text of a page's words: a space between the words of a line, a line feed between lines."""
     lines = F.array_sort(F.array_distinct(F.transform(chosen, lambda e: e["line"])))
-    text = F.array_join(
+    return F.array_join(
         F.transform(lines, lambda ln: F.array_join(F.transform(F.filter(chosen, lambda e: e["line"] == ln), lambda e: e["word"]), " ")),
         "\n",
     )
+
+
+def ocr_page_text(words: DataFrame) -> DataFrame:
+    """Page text rebuilt from word boxes, with its number of words and their mean confidence."""
+    chosen = F.col("_c")
     confs = F.filter(F.transform(chosen, lambda e: e["confidence"]), lambda c: c.isNotNull())
     mean = F.when(F.size(confs) > 0, F.aggregate(confs, F.lit(0.0), lambda a, c: a + c) / F.size(confs))
-    return staged.select(
+    return chosen_words(words).select(
         "file_id",
         "page_index",
-        text.alias("text"),
+        words_text(chosen).alias("text"),
         F.size(chosen).cast("int").alias("words"),
         mean.alias("mean_confidence"),
     )

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.text import is_json_object
+
 LETTER = (612.0, 792.0)
 
 # Named page sizes in points (width x height, portrait).
@@ -58,7 +60,7 @@ def with_layout(df: DataFrame, layout_col: str = "layout", prefix: str = "") ->
     """
     raw = F.col(layout_col)
     staged = df.withColumn("_lay", F.from_json(raw, LAYOUT)).withColumn(
-        "_lay_parsed", F.coalesce(F.try_parse_json(raw).isNotNull(), F.lit(False))
+        "_lay_parsed", is_json_object(raw)
     )
     size = F.col("_lay.size")
     custom = F.trim(size).startswith("{")

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from ..functions.ranges import range_is_valid, resolve_range
 from ..operators import actions as act
 from ..operators import assembly as asm
+from ..operators import carried
 from ..operators import layout as lay
 from ..operators import outputs as outs
 from ..session import materialize, scratch_path
 from ..sources.tables import read_table
+from .annotations import current_annotations
 from .corpus import corpus_pages
 
 
@@ -242,3 +244,24 @@ def run_build(spark: SparkSession, root: str, out: str, strict: bool = False) ->
     for row in bad.groupBy("status").count().collect():
         counts[row["status"]] = row["count"]
     return counts
+
+
+def carried_annotations(spark: SparkSession, root: str) -> DataFrame:
+    built = assembled(spark, root)
+    return carried.carry_annotations(built["pages"], built["parts"], materialize(current_annotations(spark, root), "annotations"))
+
+
+def carry_annotations(spark: SparkSession, root: str) -> DataFrame:
+    """Annotations of source files on the output pages that reuse theirs, with link targets renumbered."""
+    return carried_annotations(spark, root).drop("lost")
+
+
+def lost_link_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Carried links whose target page their part leaves out."""
+    return carried_annotations(spark, root).where("lost").select("out_doc_id", "page_index", "part_index", "file_id", "annotation_id")
+
+
+def stale_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Output documents, and whether a file, its markup or a layer changed after their request."""
+    tables = [read_table(spark, root, name) for name in ("build_parts", "source_files", "annotation_imports", "stored_layers")]
+    return carried.stale_documents(*tables)

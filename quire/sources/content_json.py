@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.arrays import explode_rows
-from ..functions.text import JSON_TYPE, utf8_text
+from ..functions.text import JSON_TYPE, is_json_object, utf8_text
 from .files import with_media_type
 
 CELL = T.StructType(
@@ -51,7 +51,7 @@ def parsed_content(files: DataFrame) -> DataFrame:
     """JSON files with ``doc`` (parsed) or null when the bytes are not page-content JSON."""
     typed = with_media_type(files) if "media_type" not in files.columns else files
     js = typed.filter(F.col("media_type") == JSON_TYPE).withColumn("json_text", utf8_text(F.col("content")))
-    ok = F.try_parse_json(F.col("json_text")).isNotNull()
+    ok = is_json_object(F.col("json_text"))
     doc = F.from_json(F.col("json_text"), CONTENT)
     return js.withColumn("doc", F.when(ok & doc["pages"].isNotNull(), doc))
 

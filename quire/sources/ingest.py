@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import BUILTIN_TYPES, HTML_TYPE, JSON_TYPE, TEXT_TYPES, utf8_text
+from ..functions.text import BUILTIN_TYPES, HTML_TYPE, JSON_TYPE, TEXT_TYPES, is_json_object, utf8_text
 from ..functions.arrays import explode_rows
 from .content_json import CONTENT
 from .files import with_media_type
@@ -30,7 +30,7 @@ ERRORS = ("missing", "empty", "unsupported", "bad_encoding", "bad_json")
 
 def _json_page_texts(text: Column) -> Column:
     doc = F.from_json(text, CONTENT)
-    valid = F.try_parse_json(text).isNotNull() & doc["pages"].isNotNull() & (F.size(doc["pages"]) > 0)
+    valid = is_json_object(text) & doc["pages"].isNotNull() & (F.size(doc["pages"]) > 0)
     ordered = F.array_sort(
         F.transform(
             doc["pages"],
