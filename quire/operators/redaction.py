@@ -44,6 +44,30 @@ def let(value: Column, body) -> Column:
     return F.try_element_at(F.transform(F.array(value), body), F.lit(1))
 
 
+#: Items folded at once. Appending copies a list, so long lists are built from pieces of this length.
+FOLDED = 256
+
+
+def fold_list(items: Column, carried: Column, step, made: T.DataType) -> Column:
+    """Walk over ``items`` with a carried value; return a struct of the last one and ``made``, all that was made on the way in pieces.
+
+    ``step(carried, made, item)`` returns both anew, ``made`` with at most one
+    item appended. Time grows in proportion to the items.
+    """
+    count = F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(FOLDED))
+    parts = F.transform(count, lambda k: F.slice(items, k + 1, FOLDED))
+
+    def inner(state: Column, item: Column) -> Column:
+        now, found = step(state["carried"], state["made"], item)
+        return F.struct(now.alias("carried"), found.alias("made"))
+
+    def outer(state: Column, part: Column) -> Column:
+        folded = F.aggregate(part, F.struct(state["carried"].alias("carried"), _empty(made).alias("made")), inner)
+        return let(folded, lambda f: F.struct(f["carried"].alias("carried"), F.array_append(state["made"], f["made"]).alias("made")))
+
+    return F.aggregate(parts, F.struct(carried.alias("carried"), _empty(T.ArrayType(made)).alias("made")), outer)
+
+
 def match_spans(text: Column, pattern, label: str | None = None) -> Column:
     """Array of struct(start, end[, label]) for each leftmost non-overlapping match.
 
@@ -54,23 +78,19 @@ def match_spans(text: Column, pattern, label: str | None = None) -> Column:
     pat = pattern if isinstance(pattern, Column) else F.lit(pattern)
     schema = LABELLED_MARK if label is not None else MARK
 
-    def step(acc, z):
-        begin = acc["pos"] + F.length(z["p"])
+    def step(position: Column, marks: Column, z: Column) -> tuple[Column, Column]:
+        begin = position + F.length(z["p"])
         finish = begin + F.length(z["m"])
         fields = [begin.cast("int").alias("start"), finish.cast("int").alias("end")]
         if label is not None:
             fields.append(F.lit(label).alias("label"))
-        return F.struct(finish.alias("pos"), F.array_append(acc["marks"], F.struct(*fields)).alias("marks"))
+        return finish, F.array_append(marks, F.struct(*fields))
 
     def spans(matches: Column) -> Column:
         # The second scan (split) runs only on texts where the first found a match.
-        zipped = F.arrays_zip(F.split(text, pat, -1).alias("p"), matches.alias("m"))
-        walked = F.aggregate(
-            F.filter(zipped, lambda z: z["m"].isNotNull()),
-            F.struct(F.lit(0).alias("pos"), _empty(schema).alias("marks")),
-            step,
-        )
-        return F.when(F.size(matches) == 0, _empty(schema)).otherwise(walked["marks"])
+        zipped = F.filter(F.arrays_zip(F.split(text, pat, -1).alias("p"), matches.alias("m")), lambda z: z["m"].isNotNull())
+        found = let(zipped, lambda pieces: F.flatten(fold_list(pieces, F.lit(0), step, schema)["made"]))
+        return F.when(F.size(matches) == 0, _empty(schema)).otherwise(found)
 
     found = let(F.regexp_extract_all(text, pat, 0), spans)
     return F.when(text.isNull(), F.lit(None).cast(T.ArrayType(schema))).otherwise(found)
@@ -159,42 +179,53 @@ def lasting_marks(text: Column, presets: Iterable[str] | None = None) -> Column:
 def merge_spans(marks: Column) -> Column:
     """Sort spans and merge those that overlap or touch; result is struct(start, end)."""
     plain = F.transform(marks, lambda m: F.struct(m["start"].cast("int").alias("start"), m["end"].cast("int").alias("end")))
-    ordered = F.array_sort(plain)
-
-    def fold(acc, m):
-        last = F.try_element_at(acc, F.lit(-1))
-        overlaps = (F.size(acc) > 0) & (m["start"] <= last["end"])
-        grown = F.concat(
-            F.slice(acc, 1, F.size(acc) - 1),
-            F.array(F.struct(last["start"].alias("start"), F.greatest(last["end"], m["end"]).alias("end"))),
-        )
-        return F.when(overlaps, grown).otherwise(F.array_append(acc, m))
 
-    return F.when(marks.isNull(), _empty(MARK)).otherwise(F.aggregate(ordered, _empty(MARK), fold))
+    def step(open_span: Column, closed: Column, m: Column) -> tuple[Column, Column]:
+        joins = F.coalesce(m["start"] <= open_span["end"], F.lit(False))
+        grown = F.struct(open_span["start"].alias("start"), F.greatest(open_span["end"], m["end"]).alias("end"))
+        return F.when(joins, grown).otherwise(m), F.when(joins | open_span.isNull(), closed).otherwise(F.array_append(closed, open_span))
+
+    def merged(ordered: Column) -> Column:
+        folded = fold_list(ordered, F.lit(None).cast(MARK), step, MARK)
+        return let(folded, lambda f: F.concat(F.flatten(f["made"]), F.array(f["carried"])))
+
+    return F.when(F.coalesce(F.size(marks), F.lit(0)) < 1, _empty(MARK)).otherwise(let(F.array_sort(plain), merged))
+
+
+#: Four bytes a character, so that a cut doesn't have to count characters from the start of the text.
+WIDE = "UTF-32"
+
+
+def _cut(wide: Column, start: Column, end: Column) -> Column:
+    return F.decode(F.substring(wide, start * 4 + 1, F.greatest(end - start, F.lit(0)) * 4), WIDE)
 
 
 def blank_spans(text: Column, spans: Column) -> Column:
     """Text with every character of the (merged, sorted) spans except LF replaced by U+2588."""
 
-    def step(acc, m):
-        kept = text.substr(acc["pos"] + 1, F.greatest(m["start"] - acc["pos"], F.lit(0)))
-        covered = F.regexp_replace(text.substr(m["start"] + 1, m["end"] - m["start"]), "[^\n]", BLOCK)
-        return F.struct(F.greatest(acc["pos"], m["end"]).alias("pos"), F.concat(acc["out"], kept, covered).alias("out"))
+    def blanked(wide: Column) -> Column:
+        def piece(m: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.try_element_at(spans, i)["end"]).otherwise(0)
+            return F.concat(_cut(wide, before, m["start"]), F.regexp_replace(_cut(wide, m["start"], m["end"]), "[^\n]", BLOCK))
+
+        last = F.try_element_at(spans, F.lit(-1))["end"]
+        tail = F.decode(F.substring(wide, last * 4 + 1, F.octet_length(wide)), WIDE)
+        return F.concat(F.array_join(F.transform(spans, piece), ""), tail)
 
-    walked = F.aggregate(spans, F.struct(F.lit(0).alias("pos"), F.lit("").alias("out")), step)
-    tail = text.substr(walked["pos"] + 1, F.greatest(F.length(text) - walked["pos"], F.lit(0)))
-    return F.when(text.isNull(), text).otherwise(F.concat(walked["out"], tail))
+    return F.when(text.isNull() | (F.size(spans) == 0), text).otherwise(let(F.encode(text, WIDE), blanked))
 
 
 def covered_chars(text: Column, spans: Column) -> Column:
     """Characters that blanking replaces: span lengths minus the line feeds inside them."""
-    return F.aggregate(
-        spans,
-        F.lit(0),
-        lambda acc, m: acc
-        + (m["end"] - m["start"])
-        - F.regexp_count(text.substr(m["start"] + 1, m["end"] - m["start"]), F.lit("\n")),
-    ).cast("int")
+
+    def counted(wide: Column) -> Column:
+        return F.aggregate(
+            spans,
+            F.lit(0),
+            lambda acc, m: acc + (m["end"] - m["start"]) - F.regexp_count(_cut(wide, m["start"], m["end"]), F.lit("\n")),
+        )
+
+    return let(F.encode(text, WIDE), counted).cast("int")
 
 
 def apply_marks(pages: DataFrame, marks_col: str = "marks", text_col: str = "text") -> DataFrame:

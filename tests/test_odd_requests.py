@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from quire.operators import annotations, assembly, extraction, outputs, redaction
+from quire.functions.text import is_json_object
+from quire.operators import actions, annotations, assembly, extraction, outputs, redaction, reports
 from quire.sources import html_pages
 
 from tests.conftest import pages_frame
@@ -50,3 +51,29 @@ def test_a_match_without_characters_is_an_error(spark):
     rows = spark.createDataFrame([("banana",)], "t string")
     with pytest.raises(Exception, match="without any character"):
         rows.select(redaction.regex_marks(F.col("t"), "(?=a)")).collect()
+
+
+def test_last_xfdf_entry_of_an_id_wins_whatever_its_kind(spark):
+    """A made-up file in which entries of several kinds share an id."""
+    entry = '<{0} page="0" rect="0,0,9,9" name="{1}"><contents>{2}</contents></{0}>'
+    parts = [("text", "a", "1"), ("highlight", "b", "2"), ("square", "a", "3"), ("highlight", "a", "4 &lt;text>"), ("text", "b", "5"), ("circle", "c", "6")]
+    xml = f"<xfdf><annots><!-- <text > -->{''.join(entry.format(*p) for p in parts)}</annots></xfdf>"
+    rows = spark.createDataFrame([(1, 1, "xfdf", xml, None)], "import_id long, file_id long, format string, payload string, received_at timestamp")
+    found = annotations.import_xfdf(rows)["annotations"].collect()
+    assert {r["annotation_id"]: (r["kind"], r["text"][0]) for r in found} == {"a": ("highlight", "4"), "b": ("text", "5"), "c": ("circle", "6")}
+
+
+def test_bad_pattern_is_a_problem_of_its_own_action(spark):
+    search = lambda regex: '{"type": "createRedactions", "strategy": "regex", "strategyOptions": {"regex": "%s"}}' % regex
+    rows = [(1, None, 0, search("(ab")), (2, None, 0, search("a+b")), (3, None, 0, search("a*")), (4, None, 0, '{"type": "ocr", "type": "flatten"}')]
+    parsed = actions.parse_actions(spark.createDataFrame(rows, "out_doc_id long, part_index int, action_index int, action string"))
+    assert {r["out_doc_id"]: r["problem"] for r in parsed.collect()} == {1: "bad_regex", 2: None, 3: "empty_match", 4: None}
+
+
+def test_json_with_repeated_keys_is_read(spark):
+    """Made-up payloads: the last value of a repeated key counts."""
+    texts = [('{"a": 1, "a": 2}', True), ('{"a": {"b": 1, "b": 2}}', True), ('{"a": 1', False), ("nope", False), ("", False), (None, False), ("[1]", False)]
+    rows = spark.createDataFrame(texts, "t string, good boolean")
+    assert rows.where(is_json_object(F.col("t")) != F.col("good")).count() == 0
+    message = reports.error_message(F.lit('{"error": {"message": "no"}, "message": 7, "status": 1, "status": 2}'), F.lit(400), F.lit("Bad"))
+    assert spark.range(1).select(message).first()[0] == "no"

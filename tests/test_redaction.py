@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -96,3 +98,11 @@ def test_one_sided_boundaries_match_the_two_sided_form(spark, small):
             F.regexp_extract_all("text", F.lit(generic), 0).alias("b"),
         )
         assert got.filter(F.col("a") != F.col("b")).count() == 0, name
+
+
+def test_many_matches_take_linear_time(spark):
+    """A made-up page with more matches than any real one; characters of one to four bytes."""
+    pages = spark.createDataFrame([("aß 12x 漢😀\n" * 50_000, 1)], "text string, id int")
+    marked = pages.withColumn("marks", red.match_spans(F.col("text"), r"[0-9]+x 漢?"))
+    row = red.apply_marks(marked).select("spans", "covered", F.sha2("text", 256).alias("digest")).first()
+    assert tuple(row) == (50_000, 250_000, hashlib.sha256(("aß █████😀\n" * 50_000).encode()).hexdigest())
