@@ -187,9 +187,9 @@ def merge_spans(marks: Column) -> Column:
 
     def merged(ordered: Column) -> Column:
         folded = fold_list(ordered, F.lit(None).cast(MARK), step, MARK)
-        return let(folded, lambda f: F.concat(F.flatten(f["made"]), F.array(f["carried"])))
+        return let(folded, lambda f: F.filter(F.concat(F.flatten(f["made"]), F.array(f["carried"])), lambda m: m.isNotNull()))
 
-    return F.when(F.coalesce(F.size(marks), F.lit(0)) < 1, _empty(MARK)).otherwise(let(F.array_sort(plain), merged))
+    return F.coalesce(let(F.array_sort(plain), merged), _empty(MARK))
 
 
 #: Four bytes a character, so that a cut doesn't have to count characters from the start of the text.
@@ -203,16 +203,19 @@ def _cut(wide: Column, start: Column, end: Column) -> Column:
 def blank_spans(text: Column, spans: Column) -> Column:
     """Text with every character of the (merged, sorted) spans except LF replaced by U+2588."""
 
-    def blanked(wide: Column) -> Column:
+    def blanked(both: Column) -> Column:
+        wide, own = both["wide"], both["spans"]
+
         def piece(m: Column, i: Column) -> Column:
-            before = F.when(i > 0, F.try_element_at(spans, i)["end"]).otherwise(0)
+            before = F.when(i > 0, F.try_element_at(own, i)["end"]).otherwise(0)
             return F.concat(_cut(wide, before, m["start"]), F.regexp_replace(_cut(wide, m["start"], m["end"]), "[^\n]", BLOCK))
 
-        last = F.try_element_at(spans, F.lit(-1))["end"]
+        last = F.coalesce(F.try_element_at(own, F.lit(-1))["end"], F.lit(0))
         tail = F.decode(F.substring(wide, last * 4 + 1, F.octet_length(wide)), WIDE)
-        return F.concat(F.array_join(F.transform(spans, piece), ""), tail)
+        return F.concat(F.array_join(F.transform(own, piece), ""), tail)
 
-    return F.when(text.isNull() | (F.size(spans) == 0), text).otherwise(let(F.encode(text, WIDE), blanked))
+    # Bound once: inside the lambdas above an expression would be computed again for every span.
+    return F.when(text.isNull(), text).otherwise(let(F.struct(F.encode(text, WIDE).alias("wide"), spans.alias("spans")), blanked))
 
 
 def covered_chars(text: Column, spans: Column) -> Column:
@@ -235,15 +238,12 @@ def apply_marks(pages: DataFrame, marks_col: str = "marks", text_col: str = "tex
     marks outside the text are clipped to it.
     """
     text = F.col(text_col)
-    clipped = F.filter(
-        F.transform(
-            F.col(marks_col),
-            lambda m: F.struct(
-                F.greatest(m["start"], F.lit(0)).alias("start"), F.least(m["end"], F.length(text)).alias("end")
-            ),
-        ),
-        lambda m: m["end"] > m["start"],
-    )
+
+    def clip(length: Column) -> Column:
+        bounds = lambda m: F.struct(F.greatest(m["start"], F.lit(0)).alias("start"), F.least(m["end"], length).alias("end"))
+        return F.filter(F.transform(F.col(marks_col), bounds), lambda m: m["end"] > m["start"])
+
+    clipped = let(F.length(text), clip)
     merged = pages.withColumn("_spans", merge_spans(F.coalesce(clipped, _empty(MARK))))
     return (
         merged.withColumn("spans", F.size("_spans").cast("int"))

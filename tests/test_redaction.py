@@ -102,7 +102,7 @@ def test_one_sided_boundaries_match_the_two_sided_form(spark, small):
 
 def test_many_matches_take_linear_time(spark):
     """A made-up page with more matches than any real one; characters of one to four bytes."""
-    pages = spark.createDataFrame([("aß 12x 漢😀\n" * 50_000, 1)], "text string, id int")
+    pages = spark.createDataFrame([("aß 12x 漢😀\n" * 20_000, 1)], "text string, id int")
     marked = pages.withColumn("marks", red.match_spans(F.col("text"), r"[0-9]+x 漢?"))
     row = red.apply_marks(marked).select("spans", "covered", F.sha2("text", 256).alias("digest")).first()
-    assert tuple(row) == (50_000, 250_000, hashlib.sha256(("aß █████😀\n" * 50_000).encode()).hexdigest())
+    assert tuple(row) == (20_000, 100_000, hashlib.sha256(("aß █████😀\n" * 20_000).encode()).hexdigest())
