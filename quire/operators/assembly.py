@@ -82,6 +82,11 @@ def resolve_parts(parts: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def resolved_parts(parts: DataFrame, pages: DataFrame) -> DataFrame:
+    """The part table of :func:`resolve_parts`, computed once for all its readers."""
+    return materialize(resolve_parts(distinct_parts(parts), pages), "build-parts")
+
+
 def assemble(parts: DataFrame, pages: DataFrame) -> dict[str, DataFrame]:
     """Pages of every output document, and its resolved parts.
 
@@ -91,7 +96,7 @@ def assemble(parts: DataFrame, pages: DataFrame) -> dict[str, DataFrame]:
     null, the failing part_index and error ``part <i>: <reason>``.
     ``parts``: the resolved part table of :func:`resolve_parts`.
     """
-    resolved = materialize(resolve_parts(distinct_parts(parts), pages), "build-parts")
+    resolved = resolved_parts(parts, pages)
     ok = resolved.filter(F.col("doc_error").isNull())
     file_parts = ok.filter(F.col("kind").isin(*FILE_KINDS))
     src = pages.select(

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ranges import range_is_valid, resolve_range
+from ..functions.text import BUILTIN_TYPES, media_type
 from ..operators import actions as act
 from ..operators import assembly as asm
 from ..operators import carried
+from ..operators import extraction as ext
 from ..operators import layout as lay
+from ..operators import markup
 from ..operators import outputs as outs
 from ..session import materialize, scratch_path
 from ..sources.tables import read_table
-from .annotations import current_annotations
+from .annotations import current_annotations, imports
 from .corpus import corpus_pages
 
 
@@ -27,6 +30,29 @@ def build_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def scanned_pages(files: DataFrame, words: DataFrame) -> DataFrame:
+    """Pages without text for every file that only recognition can read, up to the last page with a word."""
+    scans = files.where(~F.coalesce(media_type(F.col("content_type"), F.col("path")).isin(*BUILTIN_TYPES), F.lit(False))).select("file_id")
+    sizes = words.groupBy("file_id").agg((F.max("page_index") + 1).cast("int").alias("page_count")).where("page_count > 0")
+    page = F.explode(F.sequence(F.lit(0), F.col("page_count") - 1))
+    return sizes.join(scans, "file_id", "left_semi").select("file_id", page.alias("page_index"), "page_count", F.lit("").alias("text"))
+
+
+def built_documents(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Documents assembled from decoded and scanned files, their actions, and the pages that result."""
+    src = build_inputs(spark, root)
+    words = read_table(spark, root, "ocr_words")
+    scans = scanned_pages(read_table(spark, root, "source_files"), words)
+    built = asm.assemble(src["parts"], src["pages"].select(*scans.columns).unionByName(scans))
+    # Parsed actions (one row per action) are read by several branches; computing them once
+    # also keeps their JSON parsing and checks out of every later plan.
+    actions = materialize(act.parse_actions(src["actions"]), "build-actions")
+    reading = actions.where("a.type = 'ocr'").join(built["parts"], "out_doc_id").select(F.col("src_file_id").alias("file_id"))
+    recognised = ext.ocr_page_text(words.join(reading, "file_id", "left_semi"))
+    ran = act.apply_actions(built["pages"], built["parts"], actions, recognised=recognised)
+    return built | {"actions": actions, "ran": ran}
+
+
 def assembled(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     src = build_inputs(spark, root)
     return asm.assemble(src["parts"], src["pages"])
@@ -75,9 +101,8 @@ def actions_run(spark: SparkSession, root: str, types=None, doc_level_only: bool
 
 
 def apply_actions(spark: SparkSession, root: str) -> DataFrame:
-    """Every assembled page after its document's ordered part and document actions."""
-    ran = actions_run(spark, root)
-    return ran.select(
+    """Every assembled page after its document's ordered part and document actions; scanned files count as pages to recognise."""
+    return built_documents(spark, root)["ran"].select(
         "out_doc_id",
         "page_index",
         "page_count",
@@ -181,15 +206,27 @@ def estimate_cost(spark: SparkSession, root: str) -> DataFrame:
     return outs.estimate_cost(built["parts"], act.parse_actions(src["actions"]), outs.parse_output_requests(src["actions"]), rates)
 
 
-def build_outputs(spark: SparkSession, root: str) -> DataFrame:
+def build_outputs(built: dict[str, DataFrame], requests: DataFrame) -> DataFrame:
     """Every requested document rendered in its output format (one row per document)."""
-    src = build_inputs(spark, root)
-    built = asm.assemble(src["parts"], src["pages"])
-    # Parsed actions (one row per action) are read by several branches; computing them once
-    # also keeps their JSON parsing and checks out of every later plan.
-    parsed = materialize(act.parse_actions(src["actions"]), "build-actions")
-    ran = act.apply_actions(built["pages"], built["parts"], parsed)
-    return outs.render_requests(ran, outs.parse_output_requests(src["actions"]))
+    return outs.render_requests(built["ran"], requests)
+
+
+def built_annotations(spark: SparkSession, root: str, built: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Annotations of the built documents after their actions, and actions whose import is missing; failed documents have none."""
+    failed = act.failed_documents(built["parts"], built["actions"]).select("out_doc_id")
+    pages = built["pages"].join(failed, "out_doc_id", "left_anti")
+    actions = built["actions"].join(failed, "out_doc_id", "left_anti")
+    return markup.document_annotations(pages, built["parts"], actions, current_annotations(spark, root), imports(spark, root))
+
+
+def annotate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Annotations on the pages of every output document after imports, redactions and flattening, in the order requested."""
+    return built_annotations(spark, root, built_documents(spark, root))["annotations"]
+
+
+def missing_imports(spark: SparkSession, root: str) -> DataFrame:
+    """Actions that ask for an annotation import that isn't there, has another format or can't be parsed."""
+    return built_annotations(spark, root, built_documents(spark, root))["missing"]
 
 
 def convert_corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -201,14 +238,17 @@ def convert_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def build_documents(spark: SparkSession, root: str) -> DataFrame:
     """Whole build: assemble, run actions, render each document in its requested format."""
-    return build_outputs(spark, root).select(
+    return build_outputs(built_documents(spark, root), output_requests(spark, root)).select(
         "out_doc_id", "format", "status", "mime_type", "filename", "content", "error"
     )
 
 
 def route_results(spark: SparkSession, root: str) -> DataFrame:
-    """Success flag, failing step and reason of every build request."""
-    return build_outputs(spark, root).select(
+    """Success flag, failing step and reason of every build request, found without building any page. Scanned files count as unknown."""
+    src = build_inputs(spark, root)
+    parts = asm.resolved_parts(src["parts"], src["pages"])
+    failures = act.failed_documents(parts, materialize(act.parse_actions(src["actions"]), "build-actions"))
+    return outs.request_status(output_requests(spark, root), failures).select(
         "out_doc_id",
         (F.col("status") == "ok").alias("success"),
         "step",
@@ -217,7 +257,7 @@ def route_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_build(spark: SparkSession, root: str, out: str, strict: bool = False) -> dict[str, int]:
-    """Write rendered outputs partitioned by format, and rejects with their reason.
+    """Write rendered outputs partitioned by format, rejects with their reason, and the documents' annotations.
 
     The rendered documents are computed once into a staging table under the
     session's checkpoint root, which cuts the lineage before both writes. In
@@ -225,7 +265,8 @@ def run_build(spark: SparkSession, root: str, out: str, strict: bool = False) ->
     naming the rejected document.
     """
     staging = scratch_path(spark, f"build-{uuid.uuid4().hex}")
-    build_outputs(spark, root).write.mode("overwrite").parquet(staging)
+    built = built_documents(spark, root)
+    build_outputs(built, output_requests(spark, root)).write.mode("overwrite").parquet(staging)
     routed = spark.read.parquet(staging)
     rejects = routed.filter(F.col("status") != "ok")
     if strict:
@@ -238,6 +279,9 @@ def run_build(spark: SparkSession, root: str, out: str, strict: bool = False) ->
         "format"
     ).parquet(f"{out}/outputs")
     rejects.select("out_doc_id", "format", "status", "step", "error").write.mode("overwrite").parquet(f"{out}/rejects")
+    marked = built_annotations(spark, root, built)
+    marked["annotations"].write.mode("overwrite").parquet(f"{out}/annotations")
+    marked["missing"].write.mode("overwrite").parquet(f"{out}/missing_imports")
     written = spark.read.parquet(f"{out}/outputs")
     bad = spark.read.parquet(f"{out}/rejects")
     counts = {"ok": written.count()}

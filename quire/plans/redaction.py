@@ -24,26 +24,34 @@ def text_pages(spark: SparkSession, root: str, keep: list[str] | None = None) ->
     return _paginate(source_files(spark, root), keep=keep or ["file_id"])
 
 
-def redact_regex(spark: SparkSession, root: str, pattern: str = INVOICE_NUMBER, start=None, limit=None) -> DataFrame:
-    """Marks of a regular expression (case-sensitive) on every page."""
-    pages = text_pages(spark, root).withColumn("marks", red.regex_marks(F.col("text"), pattern, start, limit))
+def searched_pages(pages: DataFrame, start: int = 0, limit: int | None = None) -> DataFrame:
+    """The pages from index ``start`` on, ``limit`` of them at most, of every file."""
+    if start < 0 or (limit is not None and limit < 0):
+        raise ValueError("start and limit must not be negative")
+    found = pages.where(F.col("page_index") >= start) if start else pages
+    return found if limit is None else found.where(F.col("page_index") < start + limit)
+
+
+def redact_regex(spark: SparkSession, root: str, pattern: str = INVOICE_NUMBER, start: int = 0, limit: int | None = None) -> DataFrame:
+    """Marks of a regular expression (case-sensitive) on every page, or on ``limit`` pages from ``start`` on."""
+    pages = searched_pages(text_pages(spark, root), start, limit).withColumn("marks", red.regex_marks(F.col("text"), pattern))
     return red.explode_marks(pages, ["file_id", "page_index"]).select("file_id", "page_index", "start", "end")
 
 
 def redact_text(
-    spark: SparkSession, root: str, literal: str = TOTAL_DUE, case_sensitive: bool = False, start=None, limit=None
+    spark: SparkSession, root: str, literal: str = TOTAL_DUE, case_sensitive: bool = False, start: int = 0, limit: int | None = None
 ) -> DataFrame:
-    """Marks of a literal (case ignored by default, Unicode-aware) on every page."""
-    pages = text_pages(spark, root).withColumn(
-        "marks", red.text_marks(F.col("text"), literal, case_sensitive, start, limit)
+    """Marks of a literal (case ignored by default, Unicode-aware) on every page, or on ``limit`` pages from ``start`` on."""
+    pages = searched_pages(text_pages(spark, root), start, limit).withColumn(
+        "marks", red.text_marks(F.col("text"), literal, case_sensitive)
     )
     return red.explode_marks(pages, ["file_id", "page_index"]).select("file_id", "page_index", "start", "end")
 
 
-def redact_preset(spark: SparkSession, root: str, presets=None) -> DataFrame:
+def redact_preset(spark: SparkSession, root: str, presets=None, start: int = 0, limit: int | None = None) -> DataFrame:
     """Marks of the named personal-data presets (all 13 by default), one row per (mark, preset)."""
     names = list(presets) if presets is not None else list(PRESETS)
-    pages = text_pages(spark, root).withColumn("marks", red.preset_marks(F.col("text"), names))
+    pages = searched_pages(text_pages(spark, root), start, limit).withColumn("marks", red.preset_marks(F.col("text"), names))
     return red.explode_marks(pages, ["file_id", "page_index"]).select(
         "file_id", "page_index", F.col("label").alias("preset"), "start", "end"
     )
