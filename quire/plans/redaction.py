@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.patterns import PII_CLASSES, PRESETS
@@ -170,42 +170,51 @@ def redact_entities(spark: SparkSession, root: str) -> DataFrame:
     return entity_marks(detections, text_pages(spark, root))["marks"]
 
 
-def leaks(df: DataFrame, kind: str, text_col: str) -> DataFrame:
-    """Rows checked and rows still matching any preset, for one output kind."""
-    hit = red.any_preset_match(F.col(text_col), list(PRESETS))
-    return df.agg(
-        F.count(F.lit(1)).alias("rows_checked"), F.coalesce(F.sum(hit.cast("long")), F.lit(0)).alias("leaks")
-    ).select(F.lit(kind).alias("kind"), "rows_checked", "leaks")
+def leaks(df: DataFrame, kind: str, texts: Column) -> DataFrame:
+    """Rows checked and preset matches left in their ``texts`` (an array), for one output kind."""
+    found = F.aggregate(texts, F.lit(0).cast("long"), lambda n, text: n + red.count_matches(text, list(PRESETS)))
+    suspect = F.exists(texts, lambda text: red.any_preset_match(text, list(PRESETS)))
+    counted = F.sum(F.when(suspect, found).otherwise(0))
+    return df.agg(F.count(F.lit(1)).alias("rows_checked"), F.coalesce(counted, F.lit(0)).cast("long").alias("leaks")).select(
+        F.lit(kind).alias("kind"), "rows_checked", "leaks"
+    )
 
 
-def redaction_leak_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Preset matches left in redacted pages and everything derived from them.
+def html_texts(html: Column) -> Column:
+    """The texts between the tags of rendered HTML, with the character references that rendering writes decoded."""
 
-    Pages are redacted with all presets; annotations whose text matches any
-    preset are marked too and removed, as applying their marks would. Tables,
-    pairs, Markdown, HTML and JSON are then derived from the redacted pages.
-    """
+    def decoded(text: Column) -> Column:
+        for reference, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&")):
+            text = F.replace(text, F.lit(reference), F.lit(character))
+        return text
+
+    return F.transform(F.split(html, "<[^>]*>"), decoded)
+
+
+def redaction_leak_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Preset matches left in redacted pages and annotations, and in everything derived from the pages."""
     from ..operators import extraction as ext
     from ..operators import outputs as outs
     from .annotations import current_annotations
 
-    # The redacted pages feed seven checks; they are computed once (13 preset
+    # The redacted pages feed six checks; they are computed once (13 preset
     # scans and the blanking per page) into the checkpoint folder.
     pages = materialize(
         redacted_corpus(text_pages(spark, root)).select("file_id", "page_index", "page_count", "text"), "redacted-pages"
     )
-    notes = current_annotations(spark, root)
-    matched = red.annotation_matches(notes, list(PRESETS)).select("file_id", "annotation_id")
-    kept = notes.join(matched, ["file_id", "annotation_id"], "left_anti").filter(F.col("text").isNotNull())
+    notes = materialize(redacted_corpus(current_annotations(spark, root).select("text")).select("text"), "redacted-annotations")
     keys = ["file_id", "page_index"]
+    text = F.array("text")
+    parsed = F.from_json("json", "pages array<struct<plainText: string, keyValuePairs: array<struct<key: struct<text: string>, value: struct<text: string>>>>>")["pages"]
+    pairs = F.flatten(F.transform(parsed, lambda p: F.flatten(F.transform(p["keyValuePairs"], lambda kv: F.array(kv["key"]["text"], kv["value"]["text"])))))
     parts = [
-        leaks(pages, "pages", "text"),
-        leaks(ext.table_cells(pages, keys), "cells", "text"),
-        leaks(ext.key_values(pages, keys).select(F.concat_ws(": ", "key", "value").alias("text")), "pairs", "text"),
-        leaks(kept, "annotations", "text"),
-        leaks(outs.to_markdown(pages, "file_id"), "markdown", "markdown"),
-        leaks(outs.to_html(pages, "file_id"), "html", "html"),
-        leaks(outs.to_content_json(pages, "file_id", plain=True, pairs=True), "json", "json"),
+        leaks(pages, "pages", text),
+        leaks(ext.table_cells(pages, keys), "cells", text),
+        leaks(ext.key_values(pages, keys), "pairs", F.array("key", "value")),
+        leaks(notes, "annotations", text),
+        leaks(outs.to_markdown(pages, "file_id"), "markdown", F.array("markdown")),
+        leaks(outs.to_html(pages, "file_id"), "html", html_texts(F.col("html"))),
+        leaks(outs.to_content_json(pages, "file_id", plain=True, pairs=True), "json", F.concat(F.transform(parsed, lambda p: p["plainText"]), pairs)),
     ]
     out = parts[0]
     for part in parts[1:]:
