@@ -41,6 +41,12 @@ def distinct_parts(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*keys).agg(latest).select(*keys, "_p.*").select(*parts.columns)
 
 
+def replaced_parts(parts: DataFrame) -> DataFrame:
+    """Part rows that a later, differing one with the same index replaced; resent copies aren't among them."""
+    content = [c for c in parts.columns if c != "submitted_at"]
+    return parts.select(*content).subtract(distinct_parts(parts).select(*content))
+
+
 def blank_count(parts: DataFrame):
     return F.coalesce(F.col("blank_count"), F.lit(1))
 

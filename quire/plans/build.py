@@ -70,6 +70,11 @@ def blank_pages(spark: SparkSession, root: str) -> DataFrame:
     return asm.blank_pages(read_table(spark, root, "build_parts"))["pages"]
 
 
+def replaced_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Requested parts left out because a later request names another part under the same index."""
+    return asm.replaced_parts(read_table(spark, root, "build_parts"))
+
+
 def lookup_documents(spark: SparkSession, root: str) -> DataFrame:
     """Stored documents named by document parts: found, layer and pages selected."""
     src = build_inputs(spark, root)
@@ -282,6 +287,7 @@ def run_build(spark: SparkSession, root: str, out: str, strict: bool = False) ->
     marked = built_annotations(spark, root, built)
     marked["annotations"].write.mode("overwrite").parquet(f"{out}/annotations")
     marked["missing"].write.mode("overwrite").parquet(f"{out}/missing_imports")
+    replaced_parts(spark, root).write.mode("overwrite").parquet(f"{out}/replaced_parts")
     written = spark.read.parquet(f"{out}/outputs")
     bad = spark.read.parquet(f"{out}/rejects")
     counts = {"ok": written.count()}

@@ -75,11 +75,24 @@ def optimize_corpus(spark: SparkSession, root: str) -> DataFrame:
     return file_ops.optimize_corpus(source_files(spark, root))["report"]
 
 
+def run_optimize(spark: SparkSession, root: str, out: str, drop_images: bool = True) -> None:
+    """Write each distinct content once (``assets``), and all pages so that those of a document lie together (``pages``).
+
+    Pages are sorted by file and page over ranges of files. A reader that asks
+    for one document opens the one or two Parquet files whose range holds it.
+    """
+    file_ops.optimize_corpus(source_files(spark, root), drop_images)["assets"].write.mode("overwrite").parquet(f"{out}/assets")
+    order = ["file_id", "page_index"]
+    pages = corpus_pages(spark, root).repartitionByRange(*order).sortWithinPartitions(*order)
+    pages.write.mode("overwrite").parquet(f"{out}/pages")
+
+
 def run_ingest(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     """Write the page table (partitioned by tenant), the quarantine and the manifest audit.
 
     A rerun over the same files replaces their rows: pages of the files in
-    this run replace any earlier rows of the same file_id in ``out/pages``.
+    this run replace any earlier rows of the same file_id in ``out/pages``,
+    also where a file can no longer be decoded.
     Returns row counts per output.
     """
     from ..plans.writes import upsert_by_key
@@ -90,6 +103,6 @@ def run_ingest(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     pages = ingest.ingest_pages(files)
     good = pages.filter(F.col("error").isNull())
     quarantine = pages.filter(F.col("error").isNotNull()).select("file_id", "tenant_id", F.col("error").alias("reason"))
-    n_pages = upsert_by_key(spark, good, f"{out}/pages", ["file_id"], partition_by=["tenant_id"])
+    n_pages = upsert_by_key(spark, good, f"{out}/pages", ["file_id"], partition_by=["tenant_id"], replaced=files)
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return {"pages": n_pages, "quarantine": spark.read.parquet(f"{out}/quarantine").count()}

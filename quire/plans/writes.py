@@ -31,21 +31,20 @@ def upsert_by_key(
     path: str,
     keys: list[str],
     partition_by: list[str] | None = None,
+    replaced: DataFrame | None = None,
 ) -> int:
-    """Replace rows of ``path`` whose keys appear in ``rows``; return the table's row count."""
+    """Replace rows of ``path`` whose keys appear in ``replaced``, by default ``rows`` itself; return the table's row count."""
     merged = rows
     if _exists(spark, path):
         earlier = spark.read.parquet(path)
-        kept = earlier.join(rows.select(*keys).distinct(), keys, "left_anti")
+        kept = earlier.join((rows if replaced is None else replaced).select(*keys).distinct(), keys, "left_anti")
         merged = kept.unionByName(rows, allowMissingColumns=True)
     staging = scratch_path(spark, f"staging-{uuid.uuid4().hex}")
-    writer = merged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
+    # Not partitioned, so that the schema is kept even if no row is left.
+    merged.write.parquet(staging)
     staged = spark.read.parquet(staging)
     out = staged.write.mode("overwrite")
     if partition_by:
         out = out.partitionBy(*partition_by)
     out.parquet(path)
-    return spark.read.parquet(path).count()
+    return staged.count()

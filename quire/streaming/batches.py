@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -44,6 +44,12 @@ def splitting_writer(
     return write
 
 
+def last_deliveries(files: DataFrame) -> DataFrame:
+    """The latest upload of each file in a batch that holds several; equal times are settled by content."""
+    deliveries = Window.partitionBy("file_id").orderBy(F.desc("uploaded_at"), F.sha2("content", 256), "path")
+    return files.withColumn("_delivery", F.row_number().over(deliveries)).where("_delivery = 1").drop("_delivery")
+
+
 def latest_rows(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame | None:
     """Rows of the latest batch for each key; None while nothing has been written."""
     try:

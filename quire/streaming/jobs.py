@@ -10,7 +10,7 @@ from ..plans.redaction import redacted_corpus
 from ..sources.ingest import ingest_pages
 from ..sources.tables import spread
 from ..sources.text_pages import paginate_text
-from .batches import latest_rows, splitting_writer
+from .batches import last_deliveries, latest_rows, splitting_writer
 
 LATENESS = "48 hours"
 
@@ -57,7 +57,7 @@ def ingest_stream(spark: SparkSession, source: str, schema, out: str, checkpoint
             ),
         },
         out,
-        prepare=lambda b: ingest_pages(spread(b, "file_id")),
+        prepare=lambda b: ingest_pages(last_deliveries(spread(b, "file_id"))),
     )
     _run(read_landing(spark, source, schema, files_per_batch), writer, checkpoint)
 
@@ -75,7 +75,7 @@ def redact_stream(spark: SparkSession, source: str, schema, out: str, checkpoint
     pages and as an audit of spans.
     """
     def redact(batch: DataFrame) -> DataFrame:
-        return redacted_corpus(paginate_text(spread(batch, "file_id"))).select(
+        return redacted_corpus(paginate_text(last_deliveries(spread(batch, "file_id")))).select(
             "file_id", "page_index", "text", F.col("spans").alias("marks"), F.col("covered").alias("chars_redacted"), "audit"
         )
 

@@ -156,3 +156,4 @@ def test_resubmitted_part_index_keeps_the_latest(spark):
     assert [(r["part_index"], r["src_file_id"], r["page_start"]) for r in kept] == [(0, 10, 0), (1, 10, 3)]
     out = asm.assemble(p, corpus(spark))["pages"].orderBy("page_index").collect()
     assert [r["text"] for r in out] == ["a0", "a1", "a3"]
+    assert [(r["part_index"], r["src_file_id"]) for r in asm.replaced_parts(p).collect()] == [(1, 20)]
