@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.arrays import explode_rows
-from .redaction import match_spans
+from ..session import materialize
+from .redaction import let, match_spans
 
 OUTSIDE = "O"
 TOKEN = r"\S+"
@@ -86,35 +87,46 @@ def criteria_labels(criteria: str) -> tuple[str, ...]:
 
 
 def page_tokens(pages: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per whitespace-separated token: keys, start, end (code points), token, features."""
+    """One row per whitespace-separated token: keys, place (from 0), start, end (code points), token, features.
+
+    A token's neighbours are read from the page's own array of tokens, so no token has to be shuffled to meet them.
+    """
     text = F.col("text")
-    spans = F.transform(
-        match_spans(text, TOKEN),
-        lambda m: F.struct(
-            m["start"].alias("start"), m["end"].alias("end"), text.substr(m["start"] + 1, m["end"] - m["start"]).alias("token")
-        ),
-    )
-    tokens = explode_rows(pages, keys, spans, "t").select(*keys, "t.start", "t.end", "t.token")
-    order = Window.partitionBy(*keys).orderBy("start")
-    low = F.lower(F.col("token"))
-    shape = F.substring(
-        F.regexp_replace(
-            F.regexp_replace(F.regexp_replace(F.col("token"), r"\p{Lu}", "X"), r"\p{Ll}", "x"), r"\p{Nd}", "d"
-        ),
-        1,
-        8,
-    )
-    return tokens.select(
-        "*",
-        F.array(
-            F.concat(F.lit("w="), low),
-            F.concat(F.lit("s="), shape),
-            F.concat(F.lit("p="), F.coalesce(F.lower(F.lag("token").over(order)), F.lit("<start>"))),
-            F.concat(F.lit("n="), F.coalesce(F.lower(F.lead("token").over(order)), F.lit("<end>"))),
-            F.concat(F.lit("ps="), F.coalesce(F.lag(shape).over(order), F.lit("<start>"))),
-            F.concat(F.lit("ns="), F.coalesce(F.lead(shape).over(order), F.lit("<end>"))),
-        ).alias("_feats"),
-    )
+
+    def described(t: Column) -> Column:
+        token = t["token"]
+        classes = ((r"\p{Lu}", "X"), (r"\p{Ll}", "x"), (r"\p{Nd}", "d"))
+        shape = token
+        for pattern, letter in classes:
+            shape = F.regexp_replace(shape, pattern, letter)
+        return F.struct(
+            t["span"]["start"].alias("start"),
+            t["span"]["end"].alias("end"),
+            token.alias("token"),
+            F.lower(token).alias("low"),
+            F.substring(shape, 1, 8).alias("shape"),
+        )
+
+    def with_neighbours(tokens: Column) -> Column:
+        def one(t: Column, i: Column) -> Column:
+            before, after = F.get(tokens, i - 1), F.get(tokens, i + 1)
+            features = F.array(
+                F.concat(F.lit("w="), t["low"]),
+                F.concat(F.lit("s="), t["shape"]),
+                F.concat(F.lit("p="), F.coalesce(before["low"], F.lit("<start>"))),
+                F.concat(F.lit("n="), F.coalesce(after["low"], F.lit("<end>"))),
+                F.concat(F.lit("ps="), F.coalesce(before["shape"], F.lit("<start>"))),
+                F.concat(F.lit("ns="), F.coalesce(after["shape"], F.lit("<end>"))),
+            )
+            return F.struct(t["start"].alias("start"), t["end"].alias("end"), t["token"].alias("token"), features.alias("_feats"))
+
+        return F.transform(tokens, one)
+
+    found = F.arrays_zip(match_spans(text, TOKEN).alias("span"), F.regexp_extract_all(text, F.lit(TOKEN), 0).alias("token"))
+    tokens = let(F.transform(found, described), with_neighbours)
+    # A model may be applied to the padding row of a page without tokens before that row is dropped.
+    features = F.coalesce("t._feats", F.array().cast("array<string>")).alias("_feats")
+    return explode_rows(pages, keys, tokens, "t", position="place").select(*keys, "place", "t.start", "t.end", "t.token", features)
 
 
 def labelled_tokens(tokens: DataFrame, marks: DataFrame, keys: list[str]) -> DataFrame:
@@ -145,17 +157,11 @@ class EntityModel:
 def fit_entities(labelled: DataFrame) -> EntityModel:
     """Train the token model on tokens with ``label`` and ``_feats``.
 
-    The training table is persisted for the iterations of the fit and released
-    after it; it holds only the tokens of the pages the detector reported on.
+    The training table is written first. The fit runs a job for each of its
+    iterations, and Spark's driver keeps the plan and the task records of all
+    of them; read back, the table has a short plan and few partitions.
     """
-    labelled = labelled.persist()
-    try:
-        return _fit(labelled)
-    finally:
-        labelled.unpersist()
-
-
-def _fit(labelled: DataFrame) -> EntityModel:
+    labelled = materialize(labelled.select("label", "_feats"), "labelled-tokens")
     indexer = StringIndexer(inputCol="label", outputCol="_label").fit(labelled)
     pipeline = Pipeline(
         stages=[
@@ -187,20 +193,14 @@ def predict_tokens(fitted: EntityModel, tokens: DataFrame) -> DataFrame:
 def token_spans(predicted: DataFrame, keys: list[str], labels: tuple[str, ...], threshold: float) -> DataFrame:
     """Consecutive tokens predicted as one wanted label, merged: keys, start, end, label, score (mean)."""
     wanted: Column = F.col("predicted").isin(*labels) & (F.col("score") >= threshold)
-    order = Window.partitionBy(*keys).orderBy("start")
-    tagged = predicted.withColumn("_tag", F.when(wanted, F.col("predicted")))
-    opens = F.col("_tag").isNotNull() & ~F.coalesce(F.lag("_tag").over(order) == F.col("_tag"), F.lit(False))
-    runs = tagged.withColumn("_run", F.sum(opens.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    # Within a run, a token's place grows as its number among the page's tokens of that label does.
+    number = F.row_number().over(Window.partitionBy(*keys, "predicted").orderBy("place"))
     return (
-        runs.filter(F.col("_tag").isNotNull())
-        .groupBy(*keys, "_run")
-        .agg(
-            F.min("start").cast("int").alias("start"),
-            F.max("end").cast("int").alias("end"),
-            F.first("_tag").alias("label"),
-            F.avg("score").alias("score"),
-        )
-        .drop("_run")
+        predicted.filter(wanted)
+        .withColumn("_run", F.col("place") - number)
+        .groupBy(*keys, "predicted", "_run")
+        .agg(F.min("start").cast("int").alias("start"), F.max("end").cast("int").alias("end"), F.avg("score").alias("score"))
+        .select(*keys, "start", "end", F.col("predicted").alias("label"), "score")
     )
 
 

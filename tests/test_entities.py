@@ -43,10 +43,20 @@ def test_model_finds_held_out_spans(spark):
     keys = ["file_id", "page_index"]
     train_pages = page_df.filter(F.col("file_id") < 60)
     fitted = ent.fit_entities(ent.labelled_tokens(ent.page_tokens(train_pages, keys), mark_df, keys))
-    held = page_df.filter(F.col("file_id") >= 60)
+    held = page_df.filter(F.col("file_id") >= 60).unionByName(spark.createDataFrame([(99, 0, " ")], page_df.schema))
     found = {(r["file_id"], r["start"], r["end"], r["label"]) for r in ent.detect(fitted, held, keys, "names and emails").collect()}
     want = {(d, s, e, lab) for d, _, s, e, lab in marks if d >= 60}
     assert len(found & want) >= 0.9 * len(want)
     assert len(found - want) <= 0.1 * len(want)
     only_mail = ent.detect(fitted, held, keys, "email addresses").select("label").distinct().collect()
     assert [r["label"] for r in only_mail] == ["EMAIL"]
+
+
+def test_tokens_meet_their_neighbours_without_a_shuffle(spark):
+    pages = spark.createDataFrame([(1, 0, "Call Alma  at 10"), (2, 0, "")], "file_id long, page_index int, text string")
+    tokens = ent.page_tokens(pages, ["file_id", "page_index"])
+    assert "Exchange" not in tokens._jdf.queryExecution().executedPlan().toString()
+    rows = tokens.orderBy("start").collect()
+    assert [(r["start"], r["end"], r["token"]) for r in rows] == [(0, 4, "Call"), (5, 9, "Alma"), (11, 13, "at"), (14, 16, "10")]
+    assert rows[0]["_feats"] == ["w=call", "s=Xxxx", "p=<start>", "n=alma", "ps=<start>", "ns=Xxxx"]
+    assert rows[3]["_feats"] == ["w=10", "s=dd", "p=at", "n=<end>", "ps=xx", "ns=<end>"]
