@@ -13,6 +13,8 @@ from ..sources.text_pages import paginate_text
 from .batches import last_deliveries, latest_rows, splitting_writer
 
 LATENESS = "48 hours"
+#: How many bytes of new files make one micro-batch. Each batch has a fixed cost, so batches must not get more numerous with the files.
+BATCH_BYTES = 128 << 20
 
 
 def _run(stream: DataFrame, writer, checkpoint: str, output_mode: str = "append") -> None:
@@ -26,13 +28,15 @@ def _run(stream: DataFrame, writer, checkpoint: str, output_mode: str = "append"
     query.awaitTermination()
 
 
-def read_landing(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """New Parquet files matching ``source`` (a folder, file or glob) as a stream.
 
-    ``files_per_batch`` files make one micro-batch. A path with an extension
-    names files directly, and their folder is the base path.
+    Files of ``BATCH_BYTES`` together make one micro-batch, or ``files_per_batch``
+    files where that is given. A path with an extension names files directly,
+    and their folder is the base path.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option(*limit)
     path = source.rstrip("/")
     folder, name = path.rsplit("/", 1)
     if "." in name and not any(ch in path for ch in "*?["):
@@ -43,7 +47,7 @@ def read_landing(spark: SparkSession, source: str, schema, files_per_batch: int
     return reader.parquet(path)
 
 
-def ingest_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def ingest_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Decode landing files to pages (and quarantine rows) exactly once per batch.
 
     Each batch is spread when it arrives in fewer splits than cores and
@@ -67,7 +71,7 @@ def ingested_pages(spark: SparkSession, out: str) -> DataFrame | None:
     return latest_rows(spark, f"{out}/pages", ["file_id"])
 
 
-def redact_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def redact_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Redact the pages of landing text files; per page, so no state across batches.
 
     Each micro-batch of files is spread over the cluster when it arrives in
@@ -96,7 +100,7 @@ def redacted_pages(spark: SparkSession, out: str) -> DataFrame | None:
     return latest_rows(spark, f"{out}/pages", ["file_id"])
 
 
-def usage_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def usage_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Hourly usage per account with 48 hours of event-time lateness.
 
     Resent lines are dropped within the watermark; totals are kept in the

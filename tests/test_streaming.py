@@ -27,3 +27,17 @@ def test_stream_matches_batch_with_restart(spark, small):
     cols = ["file_id", "tenant_id", "page_index", "page_count", "text", "error"]
     assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
     assert batch.select(cols).exceptAll(streamed.select(cols)).count() == 0
+
+
+def test_small_files_share_a_batch(spark):
+    """Usage totals of six files, one of which holds a line sent again; the request lines are made up for the test."""
+    top = tempfile.mkdtemp(prefix="usage-", dir="/tmp")
+    schema = "request_id string, account_id string, pages int, credits double, request_ts timestamp"
+    times = spark.range(6).selectExpr(
+        "concat('r', id % 5) as request_id", "'a' as account_id", "2 as pages", "1.5D as credits", "timestamp'2026-01-01 10:00:00' as request_ts"
+    )
+    times.repartition(6, "request_id").write.option("maxRecordsPerFile", 1).parquet(f"{top}/log.parquet")
+    jobs.usage_stream(spark, f"{top}/log.parquet", spark.createDataFrame([], schema).schema, f"{top}/out", f"{top}/checkpoint")
+    assert [tuple(r)[2:] for r in jobs.usage_totals(spark, f"{top}/out").collect()] == [(5, 10, 7.5)]
+    written = [b for b in os.listdir(f"{top}/out/totals") if spark.read.parquet(f"{top}/out/totals/{b}").count()]
+    assert written == ["batch_id=0"]
