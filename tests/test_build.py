@@ -162,6 +162,6 @@ def test_resubmitted_part_index_keeps_the_latest(spark):
 def test_long_documents_are_joined_in_runs_of_pages(spark):
     pages = spark.range(300).selectExpr("7L as out_doc_id", "cast(299 - id as int) as page_index", "concat('t', 299 - id) as text", "cast(null as string) as error")
     asked = spark.createDataFrame([(7, None, '{"type": "markdown"}')], "out_doc_id long, action string, output string")
-    rendered = outputs.render_requests(pages, outputs.parse_output_requests(asked))
+    rendered = outs.render_requests(pages, outs.parse_output_requests(asked))
     assert "_run" in rendered._jdf.queryExecution().optimizedPlan().toString()
     assert [row["content"] for row in rendered.collect()] == ["\n\n".join(f"t{i}" for i in range(300))]
