@@ -15,13 +15,15 @@ A mark never stores the text it matched.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.arrays import explode_rows
-from ..functions.patterns import PRESETS, preset_pattern
+from ..functions.patterns import HELD_STRINGS, PRESETS, preset_pattern
 from ..functions.text import literal_pattern
 
 BLOCK = "█"
@@ -138,10 +140,17 @@ def text_marks(
     return window_marks(match_spans(text, literal_pattern(literal, case_sensitive)), start, limit)
 
 
+def may_match(text: Column, preset: str) -> Column:
+    """Whether a text holds a string that every match of the preset needs; far cheaper than a search for matches."""
+    held = [F.contains(text, F.lit(s)) for s in HELD_STRINGS.get(preset, ())]
+    return reduce(or_, held) if held else F.lit(True)
+
+
 def preset_marks(text: Column, presets: Iterable[str] | None = None) -> Column:
     """Marks of several presets in one array of struct(start, end, label=preset)."""
     names = list(presets) if presets is not None else list(PRESETS)
-    arrays = [match_spans(text, preset_pattern(n), label=n) for n in names]
+    none = _empty(LABELLED_MARK)
+    arrays = [F.when(~may_match(text, n), none).otherwise(match_spans(text, preset_pattern(n), label=n)) for n in names]
     return F.concat(*arrays) if len(arrays) > 1 else arrays[0]
 
 
@@ -257,18 +266,14 @@ def count_matches(text: Column, presets: Iterable[str]) -> Column:
     """Total matches of the given presets in a text."""
     total = F.lit(0)
     for name in presets:
-        total = total + F.coalesce(F.regexp_count(text, F.lit(preset_pattern(name))), F.lit(0))
+        total = total + F.coalesce(F.when(may_match(text, name), F.regexp_count(text, F.lit(preset_pattern(name)))), F.lit(0))
     return total.cast("long")
 
 
 def any_preset_match(text: Column, presets: Iterable[str]) -> Column:
-    """Whether any of the presets matches somewhere in a text, in one regex scan.
-
-    Each preset is wrapped in its own group, so inline flags (ipv6's case
-    folding) stay scoped to that preset.
-    """
-    alternation = "|".join(f"(?:{preset_pattern(n)})" for n in presets)
-    return F.coalesce(F.regexp_like(text, F.lit(alternation)), F.lit(False))
+    """Whether any of the presets matches somewhere in a text."""
+    found = [may_match(text, n) & F.regexp_like(text, F.lit(preset_pattern(n))) for n in presets]
+    return F.coalesce(reduce(or_, found), F.lit(False))
 
 
 def explode_marks(pages: DataFrame, keys: list[str], marks_col: str = "marks") -> DataFrame:

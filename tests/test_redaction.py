@@ -106,3 +106,17 @@ def test_many_matches_take_linear_time(spark):
     marked = pages.withColumn("marks", red.match_spans(F.col("text"), r"[0-9]+x 漢?"))
     row = red.apply_marks(marked).select("spans", "covered", F.sha2("text", 256).alias("digest")).first()
     assert tuple(row) == (20_000, 100_000, hashlib.sha256(("aß █████😀\n" * 20_000).encode()).hexdigest())
+
+
+def test_texts_without_a_needed_string_are_not_searched(spark, monkeypatch):
+    """Made-up text: every preset still finds its matches, and only texts that can hold one are searched for it."""
+    held = {"email-address": "a@b.example", "url": "www.example.test", "time": "12:30", "ipv6": "a::b", "mac-address": "aa-bb-cc-dd-ee-ff"}
+    texts = spark.createDataFrame([(t,) for t in [*held.values(), "plain words", None]], "text string")
+    for name, text in held.items():
+        assert [r[0] for r in texts.where(red.any_preset_match(red.F.col("text"), [name])).collect()] == [text], name
+        marks = texts.select(red.preset_marks(red.F.col("text"), [name]).alias("m"), "text").where("size(m) > 0").collect()
+        assert [(r["m"][0]["start"], r["m"][0]["end"]) for r in marks] == [(0, len(text))], name
+    # A pattern that matches every text shows which texts are searched at all.
+    monkeypatch.setattr(red, "preset_pattern", lambda name: ".")
+    found = texts.where("text is not null").select("text", red.any_preset_match(red.F.col("text"), ["email-address"]), red.count_matches(red.F.col("text"), ["email-address"]) > 0)
+    assert {tuple(r) for r in found.collect()} == {(t, "@" in t, "@" in t) for t in [*held.values(), "plain words"]}
