@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -193,6 +194,19 @@ def test_repeats_match_every_window(documents, texts, length):
         assert rows[doc]["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
+def test_hashing_many_texts_takes_little_memory():
+    texts = [random.Random(i).randbytes(1000).hex() for i in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2000)), "text": texts})
+    tracemalloc.start()
+    try:
+        phrases = sum(found.num_rows for found in repeated_text._parsed(400)(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert phrases > 2000
+    assert most < 32 << 20
+
+
 def test_too_short_repeats_are_refused(documents):
     with pytest.raises(ValueError):
         repeated_text.repeated_spans(documents, 15)
