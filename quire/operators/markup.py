@@ -4,7 +4,9 @@ A document starts with the annotations of the pages it reuses. Its actions
 then merge annotation imports, remove annotations by redaction, and flatten
 them into permanent overlays. Each annotation is one row that walks over its
 document's actions (as many as the request lists), so no document's
-annotations are ever gathered in one place.
+annotations are ever gathered in one place. The actions come with the
+document's parts, before these meet the annotations of their files: a file's
+annotations multiply with its uses, and are not shuffled after that.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from . import annotations as ann
 from .actions import doc_programs, in_scope, reaches, searches
+from .assembly import on_parts
 from .outputs import escape_html
 
 #: Action types that merge an import, and the format it must have.
@@ -55,20 +58,21 @@ def import_contents(imports: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _carried(pages: DataFrame, annotations: DataFrame) -> DataFrame:
-    notes = annotations.select("file_id", *FIELDS).withColumnRenamed("page_index", "src_page_index")
-    used = pages.where("error is null").select(
-        "out_doc_id", "page_index", "page_count", "part_index", "part_page_index", "part_page_count",
-        F.col("src_file_id").alias("file_id"), "src_page_index", F.col("width").alias("page_width"), F.col("height").alias("page_height"),
+def _carried(parts: DataFrame, annotations: DataFrame) -> DataFrame:
+    notes = annotations.select("file_id", *FIELDS).withColumnsRenamed({"file_id": "src_file_id", "page_index": "src_page_index"})
+    inside = (F.col("src_page_index") - F.col("s")).cast("int")
+    return on_parts(parts, notes).select(
+        "out_doc_id", (F.col("offset") + inside).alias("page_index"), "page_count", "part_index", inside.alias("part_page_index"),
+        F.col("part_pages").alias("part_page_count"), F.col("src_file_id").alias("file_id"), "page_width", "page_height",
+        *[name for name in FIELDS if name != "page_index"], "program", "changed",
     )
-    return used.join(notes, ["file_id", "src_page_index"]).drop("src_page_index")
 
 
 def _merged(steps: DataFrame, notes: DataFrame, parts: DataFrame) -> DataFrame:
     """Annotations of the imports on the pages of the document, or of the part, that they are merged into."""
     placed = steps.withColumnRenamed("part_index", "into").join(notes.withColumnRenamed("page_index", "at"), "import_id")
     spans = parts.where("doc_error is null").select(
-        "out_doc_id", "part_index", "offset", "page_count", F.col("part_pages").alias("part_page_count"), "page_width", "page_height"
+        "out_doc_id", "part_index", "offset", "page_count", F.col("part_pages").alias("part_page_count"), "page_width", "page_height", "program", "changed"
     )
     inside = F.col("at") - F.when(F.col("into").isNull(), F.col("offset")).otherwise(0)
     found = placed.join(spans, "out_doc_id").withColumn("part_page_index", inside)
@@ -123,11 +127,11 @@ def _upright(notes: DataFrame) -> DataFrame:
     return notes.withColumns({name: F.when(measured, value).otherwise(F.col(name)) for name, value in box.items()})
 
 
-def document_annotations(pages: DataFrame, parts: DataFrame, actions: DataFrame, annotations: DataFrame, imports: DataFrame) -> dict[str, DataFrame]:
+def document_annotations(parts: DataFrame, actions: DataFrame, annotations: DataFrame, imports: DataFrame) -> dict[str, DataFrame]:
     """Annotations on the pages of every built document once its actions have run.
 
-    ``pages`` and ``parts`` come from :func:`assembly.assemble`, ``actions``
-    from :func:`actions.parse_actions`, ``annotations`` are the current ones
+    ``parts`` come from :func:`assembly.assemble`, ``actions`` from
+    :func:`actions.parse_actions`, ``annotations`` are the current ones
     of the source files. The actions run in order:
 
     - applyInstantJson and applyXfdf replace annotations of the same id within
@@ -148,11 +152,12 @@ def document_annotations(pages: DataFrame, parts: DataFrame, actions: DataFrame,
     held = import_contents(named)
     change = F.struct("part_index", "action_index")
     known = steps.join(held["usable"], ["import_id", "format"], "left_semi")
-    changes = known.join(held["changes"], "import_id").groupBy("out_doc_id", "annotation_id").agg(F.collect_set(change).alias("changes"))
-    both = _carried(pages, annotations).unionByName(_merged(known, held["annotations"], parts), allowMissingColumns=True)
+    changes = known.join(held["changes"].where("annotation_id is not null"), "import_id").groupBy("out_doc_id", "annotation_id").agg(F.collect_set(change).alias("changes"))
+    changed = changes.groupBy("out_doc_id").agg(F.map_from_entries(F.collect_list(F.struct("annotation_id", "changes"))).alias("changed"))
+    acted = parts.join(doc_programs(actions), "out_doc_id", "left").join(changed, "out_doc_id", "left")
+    both = _carried(acted, annotations).unionByName(_merged(known, held["annotations"], acted), allowMissingColumns=True)
     walked = (
-        both.join(doc_programs(actions), "out_doc_id", "left")
-        .join(changes, ["out_doc_id", "annotation_id"], "left")
+        both.withColumn("changes", F.try_element_at("changed", F.col("annotation_id")))
         .withColumn("state", F.when(F.col("program").isNotNull(), _walk(F.col("program"))))
         .where(F.coalesce("state.alive", F.lit(True)))
     )

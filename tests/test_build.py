@@ -165,3 +165,19 @@ def test_long_documents_are_joined_in_runs_of_pages(spark):
     rendered = outs.render_requests(pages, outs.parse_output_requests(asked))
     assert "_run" in rendered._jdf.queryExecution().optimizedPlan().toString()
     assert [row["content"] for row in rendered.collect()] == ["\n\n".join(f"t{i}" for i in range(300))]
+
+
+def shuffles_after_parts_meet_pages(df):
+    """Exchanges in the plan above the join that gives every part its rows of the source file."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line and "_run" in line)
+    return [line for line in lines[:join] if "Exchange" in line]
+
+
+def test_parts_reach_over_many_runs_of_pages(spark):
+    last = 2 * asm.RUN_PAGES
+    pages = pages_frame(spark, {10: [str(i) for i in range(last + 5)]})
+    rows = [(1, 0, "file", 10, None, 3, last + 1, None, None), (1, 1, "file", 10, None, last, last, None, None)]
+    out = asm.assemble(parts(spark, rows), pages)["pages"].orderBy("page_index").collect()
+    assert [int(r["text"]) for r in out] == [*range(3, last + 2), last]
