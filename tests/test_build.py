@@ -65,7 +65,7 @@ def test_merge_needs_two_documents(spark):
 def run(spark, part_rows, action_rows):
     built = asm.assemble(parts(spark, part_rows), corpus(spark))
     acts = spark.createDataFrame(action_rows, ACTIONS)
-    return act.apply_actions(built["pages"], built["parts"], act.parse_actions(acts)), acts
+    return act.apply_actions(corpus(spark), built["parts"], act.parse_actions(acts)), acts
 
 
 def test_actions_apply_in_order(spark):
@@ -181,3 +181,35 @@ def test_parts_reach_over_many_runs_of_pages(spark):
     rows = [(1, 0, "file", 10, None, 3, last + 1, None, None), (1, 1, "file", 10, None, last, last, None, None)]
     out = asm.assemble(parts(spark, rows), pages)["pages"].orderBy("page_index").collect()
     assert [int(r["text"]) for r in out] == [*range(3, last + 2), last]
+
+
+def test_actions_are_joined_before_parts_meet_pages(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as between large tables
+    try:
+        ran, _ = run(spark, [(1, 0, "file", 10, None, None, None, None, None)], [(1, None, 0, '{"type": "rotate", "rotateBy": 90}', None)])
+        assert shuffles_after_parts_meet_pages(ran) == []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_each_page_has_the_actions_that_reach_it(spark):
+    ran, _ = run(
+        spark,
+        [(1, 0, "file", 10, None, 2, 5, None, None), (1, 1, "new_page", None, None, None, None, 3, None), (1, 2, "file", 20, None, 0, 2, None, None)],
+        [
+            (1, 0, 0, '{"type": "rotate", "rotateBy": 90, "pages": {"start": 1, "end": 2}}', None),
+            (1, 2, 0, '{"type": "flatten", "pages": {"start": -1}}', None),
+            (1, None, 0, '{"type": "rotate", "rotateBy": 180, "pages": {"start": 2, "end": -5}}', None),
+            (1, None, 1, '{"type": "setPageLabels", "labels": [{"pages": [6, -1, 99], "label": "x"}]}', None),
+            (1, None, 2, '{"type": "createRedactions", "strategy": "regex", "strategyOptions": {"regex": "[ab]", "start": 3, "limit": 5}}', None),
+            (1, None, 3, '{"type": "watermark", "text": "DRAFT", "pages": {"start": 5, "end": 7}}', None),
+        ],
+    )
+    rows = ran.orderBy("page_index").collect()
+    assert [r["text"] for r in rows] == ["a2", "a3", "a4", "a5", "", "", "", "b0", "b1", "b2"]
+    assert [r["rotation"] for r in rows] == [0, 90, 270, 180, 180, 180, 0, 0, 0, 0]
+    assert [r["label"] for r in rows] == [None] * 6 + ["x", None, None, "x"]
+    assert [len(r["marks"]) for r in rows] == [0, 0, 0, 1, 0, 0, 0, 1, 0, 0]
+    assert [len(r["overlays"]) for r in rows] == [0] * 5 + [1] * 3 + [0] * 2
+    assert [r["applied"] for r in rows] == [[]] * 9 + [["flatten"]]
