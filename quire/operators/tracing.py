trace_personal_data: search page texts for addresses once

Symptom: Every page text was rebuilt from recognised words and parse replies and searched for addresses twice, once to count pages and once to find the documents made from them.
Evidence: Two stages of 20 tasks and 32 s of task time each did the same work on 324,209 rows (90 MB of tables, 3 executors of 2 cores).
Fix: The addresses found on pages are written once to the checkpoint folder, and both counts read that small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2095 -> 1515 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.59 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 110 -> 109 MB; at 6 GB of input CPU 9297 -> 6356 s, shuffle 6.25 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 18.56 -> 15.54 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.arrays import explode_rows
 from ..functions.patterns import preset_pattern
+from ..session import materialize
 
 
 def addresses(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -25,7 +26,8 @@ def trace_addresses(pages: DataFrame, notes: DataFrame, used: DataFrame) -> Data
     """
     key = ["address", "file_id"]
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-    on_pages = addresses(pages, ["file_id", "page_index"])
+    # Counted and matched with the documents below; written once, as page texts cost far more than the addresses they hold.
+    on_pages = materialize(addresses(pages, ["file_id", "page_index"]), "page-addresses")
     in_notes = addresses(notes, ["file_id", "source", "annotation_id"])
     reused = on_pages.join(used.distinct(), ["file_id", "page_index"]).select(*key, "out_doc_id").distinct()
     rows = (

@@ -29,6 +29,17 @@ def test_addresses_are_traced_to_documents(spark):
     assert rows == [("ann@example.org", 1, 2, 0, 3, 2), ("bob@example.org", 1, 0, 2, 3, 0)]
 
 
+def test_page_texts_are_searched_once(spark):
+    rows = [(1, 0, "ann@example.org"), (1, 0, "ANN@example.org"), (None, 0, "ann@example.org"), (1, None, "ann@example.org"), (2, 0, None)]
+    pages = spark.createDataFrame(rows, "file_id long, page_index int, text string")
+    notes = spark.createDataFrame([(1, "xfdf", "n", "")], "file_id long, source string, annotation_id string, text string")
+    used = spark.createDataFrame([(9, 1, 0), (None, 1, 0), (8, None, 0), (7, 1, None)], "out_doc_id long, file_id long, page_index int")
+    traced = tracing.trace_addresses(pages, notes, used)
+    assert {tuple(r) for r in traced.collect()} == {("ann@example.org", 1, 2, 0, 3, 2), ("ann@example.org", None, 1, 0, 1, 0)}
+    searches = traced._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(")
+    assert searches == 1  # of the annotations
+
+
 def test_failures_end_with_a_success(spark):
     def line(request, file, mode, hour, status):
         return (request, file, "/build", mode, "acc", DAY + dt.timedelta(hours=hour), status, "Bad", '{"message": "no"}')
