@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import re
 
+from pyspark.sql import functions as F
+
 from quire.operators import extraction as ext
 from quire.operators import outputs as outs
 from tests.conftest import pages_frame
@@ -78,6 +80,22 @@ def test_renderings_keep_page_order(spark):
     assert content["pages"][1]["keyValuePairs"][0] == {"key": {"text": "Invoice Number"}, "value": {"text": "INV-000123"}}
 
 
+def test_renderings_of_the_same_pages_share_a_shuffle(spark, tmp_path):
+    rows = [(1, 1, "b"), (1, 0, "a1"), (1, 0, "a<"), (1, 0, None), (1, None, "x"), (None, 0, "y"), (None, 0, "y"), (2, 0, None)]
+    spark.createDataFrame(rows, "file_id long, page_index int, text string").write.parquet(f"{tmp_path}/pages")
+    pages = spark.read.parquet(f"{tmp_path}/pages")
+    markdown = outs.to_markdown(pages, "file_id").select("file_id", F.col("markdown").alias("made"))
+    html = outs.to_html(pages, "file_id", "reflow").select("file_id", F.regexp_extract("html", "(?s)<body>\n(.*)\n</body>", 1).alias("made"))
+    both = markdown.unionByName(html)
+    found = {tuple(row) for row in both.collect()}
+    # Rows of the same page come in the order of what is rendered from them.
+    assert found == {
+        (1, "x\n\n\n\na1\n\na<\n\nb"), (None, "y\n\ny"), (2, ""),
+        (1, "<p>x</p>\n\n<p>a&lt;</p>\n<p>a1</p>\n<p>b</p>"), (None, "<p>y</p>\n<p>y</p>"),
+    }
+    assert "ReusedExchange" in both._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ocr_lines_and_run_preference(spark):
     rows = [
         (1, 0, "world", 60.0, 101.0, "run-a"),
