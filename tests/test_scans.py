@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from quire.operators.extraction import ocr_page_text
+from quire.operators.extraction import chosen_words, ocr_page_text
 from quire.operators.redaction import any_preset_match
-from quire.operators.scans import blacked_words, blanked_word
+from quire.operators.scans import BOX, blacked_words, blanked_word
 from quire.functions.patterns import PRESETS
 from quire.plans.scans import searchable_corpus
 from quire.plans.corpus import ingest_source_files
@@ -30,6 +30,21 @@ def test_every_word_across_a_match_goes(spark):
     ]
 
 
+def test_lines_are_not_shuffled_with_the_boxes(spark):
+    # The same word twice at one place: the less certain one comes first, then the higher one.
+    words = [
+        (1, 0, "555-010-9999", 5.0, 3.0, 30.0, 11.0, 0.9, "run-b"), (1, 0, "555-010-9999", 5.0, 4.0, 31.0, 11.0, 0.8, "run-b"),
+        (1, 0, "555-010-9999", 5.0, 2.0, 32.0, 11.0, 0.9, "run-b"), (1, 0, "none", None, None, None, None, None, "run-b"),
+        (1, 0, "early", 1.0, -3.0, None, 11.0, None, "run-b"), (1, 0, "other", 1.0, 1.0, 1.0, 1.0, 1.0, None), (None, None, "alone", 1.0, 1.0, 1.0, 1.0, 1.0, None),
+    ]
+    chosen = chosen_words(spark.createDataFrame(words, FIELDS).repartition(3), BOX)
+    placed = {r["file_id"]: [(w["line"], w["word"], w["y"], w["width"]) for w in r["_c"]] for r in chosen.collect()}
+    number = "555-010-9999"
+    assert placed == {1: [(None, "none", None, None), (-1, "early", -3.0, None), (0, number, 4.0, 31.0), (0, number, 2.0, 32.0), (0, number, 3.0, 30.0)], None: [(0, "alone", 1.0, 1.0)]}
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert "FLOOR" not in plan[plan.index("Aggregate ["):]
+
+
 def test_nothing_is_found_after_blanking(spark, small):
     words = spark.read.parquet(f"{small}/ocr_words.parquet")
     found = blacked_words(words, literals=["ven dor"])
